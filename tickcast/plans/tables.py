@@ -250,6 +250,11 @@ def gauge_summary(spark, d):
     return telemetry.gauge_summary(_t(spark, d, "predictions"))
 
 
+def alert_rule_evaluation(spark, d):
+    from tickcast.operators.alerts import evaluate_rules
+    return evaluate_rules(_t(spark, d, "api_requests"), _t(spark, d, "predictions"), _t(spark, d, "feature_ranges"))
+
+
 def latency_alert_episodes(spark, d):
     return telemetry.latency_alert_episodes(_t(spark, d, "api_requests"))
 
