@@ -55,7 +55,13 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_build(read_table(spark, tables_dir, "price_ticks"))
+    """The feature table written once to the scratch folder and read back.
+
+    Splits, scalers and fits refer to the features several times (positions,
+    counts, joins); reading a written table keeps each of those plans short and
+    computes the windows once.
+    """
+    return materialize(spark, feature_build(read_table(spark, tables_dir, "price_ticks")), "features")
 
 
 def split_matrix(spark: SparkSession, tables_dir: str, test_size: float = T.TEST_SIZE) -> tuple[DataFrame, list[str]]:
