@@ -131,7 +131,7 @@ def fit_and_score_trees(spark: SparkSession, rows: DataFrame, groups: list[str],
     keys = [tuple(r) for r in v.select(*groups).distinct().collect()]
     out = fresh_dir(spark, "tree-predictions")
 
-    def one(job):
+    def one(i, job):
         key, model = job
         cond = None
         for g, val in zip(groups, key):
@@ -145,15 +145,17 @@ def fit_and_score_trees(spark: SparkSession, rows: DataFrame, groups: list[str],
         if save_dir is not None:
             fitted.write().overwrite().save(os.path.join(save_dir, model, "__".join(str(k) for k in key)))
         imp = json.dumps([float(x) for x in fitted.featureImportances.toArray()])
+        # one folder per fit: concurrent writers never share a commit folder
         fitted.transform(part).select(*groups, "tick_id", "row_number", "split", "label", "prediction",
                                       F.lit(model).alias("model_type"), F.lit(imp).alias("importances")) \
-            .write.mode("append").parquet(out)
+            .write.parquet(os.path.join(out, f"fit={i}"))
 
+    jobs = [(k, m) for k in keys for m in models]
     with ThreadPoolExecutor(max_workers=8) as ex:
-        list(ex.map(one, [(k, m) for k in keys for m in models]))
+        list(ex.map(one, range(len(jobs)), jobs))
     if not os.path.exists(out):
         return spark.createDataFrame([], "coin_id string")
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("fit")
 
 
 def fit_metrics(pred: DataFrame, groups: list[str]) -> DataFrame:
