@@ -122,13 +122,24 @@ def fit_and_score_linear(rows: DataFrame, groups: list[str], p: int, models=T.LI
     return scaler, coefs, pred
 
 
+ROWS_PER_FIT_TASK = 200_000
+
+
 def fit_and_score_trees(spark: SparkSession, rows: DataFrame, groups: list[str], p: int, models, save_dir: str | None = None) -> DataFrame:
-    """MLlib tree models, one fit per group and model (fits run concurrently from a thread pool)."""
+    """MLlib tree models, one fit per group and model.
+
+    Each fit reads only its group's training rows, cached in as many
+    partitions as its size needs (one per ``ROWS_PER_FIT_TASK`` rows), so a
+    small series costs one task per boosting step and a large one still
+    spreads over many. Fits are independent Spark jobs submitted from a thread
+    pool sized to the cluster's parallelism; only the group keys and their row
+    counts reach the driver.
+    """
     train = rows.where(F.col("split") == "train")
     scaler = T.fit_scaler(train, groups, p)
     v = rows.join(scaler, groups).withColumn("fv", array_to_vector(T.scaled(F.col("features"), F.col("mu"), F.col("sd"))))
     v = materialize(spark, v.select(*groups, "tick_id", "row_number", "split", "label", "fv"), "tree-input")
-    keys = [tuple(r) for r in v.select(*groups).distinct().collect()]
+    sizes = {tuple(r[:-1]): r[-1] for r in v.where(F.col("split") == "train").groupBy(*groups).count().collect()}
     out = fresh_dir(spark, "tree-predictions")
 
     def one(i, job):
@@ -138,10 +149,14 @@ def fit_and_score_trees(spark: SparkSession, rows: DataFrame, groups: list[str],
             c = F.col(g) == F.lit(val)
             cond = c if cond is None else cond & c
         part = v.where(cond)
+        tasks = max(1, -(-sizes[key] // ROWS_PER_FIT_TASK))
+        fit_rows = part.where(F.col("split") == "train").coalesce(tasks).persist()
         try:
-            fitted = tree_estimator(model).fit(part.where(F.col("split") == "train"))
+            fitted = tree_estimator(model).fit(fit_rows)
         except Exception:
             return
+        finally:
+            fit_rows.unpersist()
         if save_dir is not None:
             fitted.write().overwrite().save(os.path.join(save_dir, model, "__".join(str(k) for k in key)))
         imp = json.dumps([float(x) for x in fitted.featureImportances.toArray()])
@@ -150,8 +165,9 @@ def fit_and_score_trees(spark: SparkSession, rows: DataFrame, groups: list[str],
                                       F.lit(model).alias("model_type"), F.lit(imp).alias("importances")) \
             .write.parquet(os.path.join(out, f"fit={i}"))
 
-    jobs = [(k, m) for k in keys for m in models]
-    with ThreadPoolExecutor(max_workers=8) as ex:
+    jobs = [(k, m) for k in sizes for m in models]
+    workers = max(8, 4 * spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=workers) as ex:
         list(ex.map(one, range(len(jobs)), jobs))
     if not os.path.exists(out):
         return spark.createDataFrame([], "coin_id string")
@@ -280,6 +296,46 @@ def model_training(spark, d):
     return run_training(spark, rows, inputs, fresh_dir(spark, "training"))
 
 
+def _tables_stamp(tables_dir: str) -> str:
+    """Identifies the price table's current content by path, size and modification time."""
+    import hashlib
+
+    from tickcast.sources.tables import table_path
+    path = os.path.abspath(table_path(tables_dir, "price_ticks"))
+    parts = [path]
+    for root, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [os.path.basename(path)])]:
+        for f in sorted(files):
+            st = os.stat(os.path.join(root, f))
+            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
+def latest_training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
+    """The newest completed training run over these tables, run now if there is none.
+
+    Runs live in the shared scratch folder under a name derived from the price
+    table's files, and are marked complete only after their bundles, report and
+    runs are written; evaluation and importance read the saved bundles like a
+    serving process would, instead of fitting every model again.
+    """
+    from tickcast.session import scratch_root
+    base = os.path.join(scratch_root(spark), f"training-{_tables_stamp(tables_dir)}")
+    marker = os.path.join(base, "_COMPLETE")
+    if os.path.exists(marker):
+        with open(marker) as f:
+            meta = json.load(f)
+        return spark.read.parquet(meta["rows"]), meta["inputs"], meta["out_dir"]
+    rows, inputs = split_matrix(spark, tables_dir)
+    out_dir = fresh_dir(spark, "training")
+    run_training(spark, rows, inputs, out_dir)
+    os.makedirs(base, exist_ok=True)
+    rows_path = os.path.join(out_dir, "split_matrix")
+    rows.write.parquet(rows_path)
+    with open(marker, "w") as f:
+        json.dump({"rows": rows_path, "inputs": inputs, "out_dir": out_dir}, f)
+    return spark.read.parquet(rows_path), inputs, out_dir
+
+
 def holdout_scores(spark: SparkSession, rows: DataFrame, bundle_dir: str) -> DataFrame:
     """Score each series' test rows with its saved bundle (scaler, feature order, model)."""
     bundles = spark.read.parquet(os.path.join(bundle_dir, "bundles"))
@@ -301,9 +357,7 @@ def holdout_scores(spark: SparkSession, rows: DataFrame, bundle_dir: str) -> Dat
 
 def holdout_evaluation(spark, d):
     """Holdout error, spread and direction metrics of each series' saved best model."""
-    rows, inputs = split_matrix(spark, d)
-    out_dir = fresh_dir(spark, "training")
-    run_training(spark, rows, inputs, out_dir)
+    rows, inputs, out_dir = latest_training(spark, d)
     s = holdout_scores(spark, rows, out_dir)
     e = s.select(*KEYS, "model_type", "tick_id", "timestamp", F.col("label").alias("y"), F.col("prediction").alias("yhat"),
                  (F.col("label") - F.col("prediction")).alias("e"))
@@ -316,9 +370,7 @@ def holdout_evaluation(spark, d):
 
 def feature_importance(spark, d, top: int = 10):
     """Top inputs of each series' best model: tree importances or |coefficient| on scaled inputs."""
-    rows, inputs = split_matrix(spark, d)
-    out_dir = fresh_dir(spark, "training")
-    run_training(spark, rows, inputs, out_dir)
+    rows, inputs, out_dir = latest_training(spark, d)
     bundles = spark.read.parquet(os.path.join(out_dir, "bundles"))
     names = F.array(*[F.lit(c) for c in inputs])
     imp_path = os.path.join(out_dir, "importances")
