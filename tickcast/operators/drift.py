@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.operators.ordering import add_positions, broadcast_if_small, hour_bucket, running_sum
+from tickcast.session import cut_lineage
 
 DECAY = 0.99
 GAIN = 0.01
@@ -83,9 +84,9 @@ def decayed_scan(
 
 def ewma_trace(values: DataFrame) -> DataFrame:
     """Every value with its position and the running mean and variance before and after it."""
-    pos = add_positions(values, ["feature"], ["ts", "request_id"], hour_bucket("ts"), "seq")
+    pos = cut_lineage(add_positions(values, ["feature"], ["ts", "request_id"], hour_bucket("ts"), "seq"))
     m = decayed_scan(pos, ["feature"], "seq", "value", "value", "mean")
-    m = m.withColumn("_d", (F.col("value") - F.col("mean_before")) ** 2)
+    m = cut_lineage(m.withColumn("_d", (F.col("value") - F.col("mean_before")) ** 2))
     v = decayed_scan(m, ["feature"], "seq", "_d", None, "var")
     return v.withColumn("var_after", F.greatest("var_after", F.lit(0.0))).withColumn(
         "var_before", F.greatest("var_before", F.lit(0.0))).drop("_d")

@@ -50,3 +50,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared scratch root for one run of one job."""
     path = os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def cut_lineage(df):
+    """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise be recomputed several times (self-joins of
+    a scan's summaries) or grow too long; a lost executor then recomputes only
+    from the written copy.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
