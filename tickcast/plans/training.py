@@ -262,7 +262,8 @@ def run_training(spark: SparkSession, rows: DataFrame, inputs: list[str], out_di
     report = grid.join(fitted.drop("n_train"), [*KEYS, "model_type"], "left").select(
         *KEYS, "model_type", F.col("n_train").cast("long"), (F.col("n") - F.col("n_train")).cast("long").alias("n_test"),
         "train_rmse", "test_rmse", "test_mae", "test_r2", "test_mape")
-    report = materialize(spark, _best(report), "training-report")
+    _best(report).write.parquet(os.path.join(out_dir, "report"))
+    report = spark.read.parquet(os.path.join(out_dir, "report"))
     if report.where("is_best").limit(1).count() == 0:
         raise RuntimeError("no model could be fitted")
     best = report.where("is_best").select(*KEYS, "model_type")
@@ -292,8 +293,8 @@ def run_training(spark: SparkSession, rows: DataFrame, inputs: list[str], out_di
 
 def model_training(spark, d):
     """Seven models per series on the chronological split; holdout metrics and the best model."""
-    rows, inputs = split_matrix(spark, d)
-    return run_training(spark, rows, inputs, fresh_dir(spark, "training"))
+    _, _, out_dir = train_and_register(spark, d)
+    return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
 def _tables_stamp(tables_dir: str) -> str:
@@ -310,32 +311,45 @@ def _tables_stamp(tables_dir: str) -> str:
     return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
 
 
-def latest_training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
-    """The newest completed training run over these tables, run now if there is none.
+def _registry_marker(spark: SparkSession, tables_dir: str) -> str:
+    from tickcast.session import scratch_root
+    return os.path.join(scratch_root(spark), f"training-{_tables_stamp(tables_dir)}", "_LATEST")
+
+
+def train_and_register(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
+    """Run training over the tables and make it the newest run that readers pick up.
 
-    Runs live in the shared scratch folder under a name derived from the price
-    table's files, and are marked complete only after their bundles, report and
-    runs are written; evaluation and importance read the saved bundles like a
-    serving process would, instead of fitting every model again.
+    The pointer file is replaced atomically only after the bundles, report and
+    runs are written, so a reader never sees a half-written run.
     """
-    from tickcast.session import scratch_root
-    base = os.path.join(scratch_root(spark), f"training-{_tables_stamp(tables_dir)}")
-    marker = os.path.join(base, "_COMPLETE")
-    if os.path.exists(marker):
-        with open(marker) as f:
-            meta = json.load(f)
-        return spark.read.parquet(meta["rows"]), meta["inputs"], meta["out_dir"]
     rows, inputs = split_matrix(spark, tables_dir)
     out_dir = fresh_dir(spark, "training")
     run_training(spark, rows, inputs, out_dir)
-    os.makedirs(base, exist_ok=True)
     rows_path = os.path.join(out_dir, "split_matrix")
     rows.write.parquet(rows_path)
-    with open(marker, "w") as f:
+    marker = _registry_marker(spark, tables_dir)
+    os.makedirs(os.path.dirname(marker), exist_ok=True)
+    tmp = f"{marker}.{os.getpid()}.tmp"
+    with open(tmp, "w") as f:
         json.dump({"rows": rows_path, "inputs": inputs, "out_dir": out_dir}, f)
+    os.replace(tmp, marker)
     return spark.read.parquet(rows_path), inputs, out_dir
 
 
+def latest_training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
+    """The newest completed training run over these tables, run now if there is none.
+
+    Evaluation and importance read the saved bundles like a serving process
+    would, instead of fitting every model again.
+    """
+    marker = _registry_marker(spark, tables_dir)
+    if os.path.exists(marker):
+        with open(marker) as f:
+            meta = json.load(f)
+        return spark.read.parquet(meta["rows"]), meta["inputs"], meta["out_dir"]
+    return train_and_register(spark, tables_dir)
+
+
 def holdout_scores(spark: SparkSession, rows: DataFrame, bundle_dir: str) -> DataFrame:
     """Score each series' test rows with its saved bundle (scaler, feature order, model)."""
     bundles = spark.read.parquet(os.path.join(bundle_dir, "bundles"))
