@@ -142,7 +142,15 @@ def feature_build(
     windows: Sequence[int] = WINDOWS,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """The feature table: cleaned ticks, every derived column, rows with any NULL dropped."""
+    """The feature table: cleaned ticks, every derived column, rows with any NULL dropped.
+
+    The table aliases many window expressions over the same few inputs, and
+    the optimizer's constraint propagation grows combinatorially over such
+    aliases (minutes for a plan that runs in seconds). It adds no pushdown
+    here (the scan filters come from the caller), so it is turned off for the
+    session that builds features.
+    """
+    ticks.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return with_features(clean_ticks(ticks), spec, lags, windows, horizon).dropna(how="any")
 
 
