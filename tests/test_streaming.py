@@ -129,3 +129,19 @@ def test_stream_scoring_one_row_per_request_and_model_swap(spark, landing):
         assert len(m) == len(rows)
         assert np.allclose(m["prediction"], m["want"])
     assert set(got.loc[got["model_name"] == "m1", "request_id"]) <= first_ids
+
+
+def test_stream_drift_monitor_in_time_order_continues_state(spark, landing):
+    src, dst, run = landing
+    t = pq.read_table(table_path(src, "api_requests")).sort_by([("ts", "ascending"), ("request_id", "ascending")])
+    n = t.num_rows
+    pieces = [t.slice(0, n // 3), t.slice(n // 3, n // 3), t.slice(2 * (n // 3))]
+    os.makedirs(os.path.join(dst, "api_requests.parquet"), exist_ok=True)
+    got = _two_runs(run, dst, "api_requests", pieces,
+                    lambda c, o: streams.stream_drift_monitor(spark, dst, checkpoint=c, out=o, files_per_trigger=1))
+    cols = ["feature", "total_count", "ood_count", "ood_ratio", "mean", "std", "last_value"]
+    want = jobs.drift_status(spark, dst).select(*cols)
+    assert_same(to_pandas(got), to_pandas(want), ["feature"], rtol=1e-9, atol=1e-9)
+    flags = to_pandas(spark.read.parquet(os.path.join(run, "out", "flags")).drop("batch_id"))
+    want_flags = to_pandas(jobs.drift_flag(spark, dst))
+    assert_same(flags[list(want_flags.columns)], want_flags, ["request_id"])

@@ -82,12 +82,23 @@ def decayed_scan(
     )
 
 
-def ewma_trace(values: DataFrame) -> DataFrame:
-    """Every value with its position and the running mean and variance before and after it."""
-    pos = cut_lineage(add_positions(values, ["feature"], ["ts", "request_id"], hour_bucket("ts"), "seq"))
-    m = decayed_scan(pos, ["feature"], "seq", "value", "value", "mean")
+def ewma_trace(values: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Every value with its position and the running mean and variance before and after it.
+
+    ``start`` (feature, mean, var) continues each listed feature's recurrence
+    from a saved state instead of starting it at its first value.
+    """
+    pos = add_positions(values, ["feature"], ["ts", "request_id"], hour_bucket("ts"), "seq")
+    if start is None:
+        pos = pos.withColumn("_m0", F.col("value")).withColumn("_v0", F.lit(0.0))
+    else:
+        st = start.select("feature", F.col("mean").alias("_sm"), F.col("var").alias("_sv"))
+        pos = pos.join(broadcast_if_small(st), "feature", "left").select(
+            *pos.columns, F.coalesce("_sm", "value").alias("_m0"), F.coalesce("_sv", F.lit(0.0)).alias("_v0"))
+    pos = cut_lineage(pos)
+    m = decayed_scan(pos, ["feature"], "seq", "value", "_m0", "mean")
     m = cut_lineage(m.withColumn("_d", (F.col("value") - F.col("mean_before")) ** 2))
-    v = decayed_scan(m, ["feature"], "seq", "_d", None, "var")
+    v = decayed_scan(m, ["feature"], "seq", "_d", "_v0", "var").drop("_m0", "_v0")
     return v.withColumn("var_after", F.greatest("var_after", F.lit(0.0))).withColumn(
         "var_before", F.greatest("var_before", F.lit(0.0))).drop("_d")
 
@@ -113,7 +124,12 @@ def ewma_stats(api: DataFrame) -> DataFrame:
 
 def scored_values(api: DataFrame, ranges: DataFrame) -> DataFrame:
     """Values with running state, z-score against the state before them, and the OOD flag."""
-    t = with_ranges(ewma_trace(feature_values(api)), ranges)
+    return score_trace(ewma_trace(feature_values(api)), ranges)
+
+
+def score_trace(trace: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Range check, z-score against the state before each value, and the OOD flag."""
+    t = with_ranges(trace, ranges)
     std_before = F.sqrt("var_before")
     z = F.when(std_before > 0, F.abs(F.col("value") - F.col("mean_before")) / std_before)
     t = t.withColumn("z", z)

@@ -244,37 +244,86 @@ def stream_scoring(spark: SparkSession, tables_dir: str, checkpoint: str | None
 
 STATUS_SCHEMA = ("feature string, total_count bigint, ood_count bigint, ood_ratio double, "
                  "mean double, std double, last_value double")
-FLAG_SCHEMA = "request_id bigint, ts timestamp, values_so_far bigint, ood_so_far bigint, drift int"
+STATE_SCHEMA = ("feature string, total_count bigint, ood_count bigint, mean double, var double, "
+                "last_value double, last_ts timestamp, last_request_id bigint")
+
+
+def drift_state(scored: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Per-feature drift state after ``scored`` values, added onto an earlier state when given."""
+    now = scored.groupBy("feature").agg(
+        F.max_by(F.struct(F.col("value").alias("last_value"), F.col("mean_after").alias("mean"),
+                          F.col("var_after").alias("var"), F.col("ts").alias("last_ts"),
+                          F.col("request_id").alias("last_request_id")), "seq").alias("_l"),
+        F.count(F.lit(1)).alias("total_count"), F.count_if("ood").alias("ood_count"),
+    ).select("feature", "total_count", "ood_count", "_l.mean", "_l.var", "_l.last_value", "_l.last_ts",
+             "_l.last_request_id")
+    if before is None:
+        return now
+    prev = before.select("feature", F.col("total_count").alias("_t0"), F.col("ood_count").alias("_o0"))
+    updated = now.join(prev, "feature", "left").select(
+        "feature", (F.col("total_count") + F.coalesce("_t0", F.lit(0))).alias("total_count"),
+        (F.col("ood_count") + F.coalesce("_o0", F.lit(0))).alias("ood_count"),
+        "mean", "var", "last_value", "last_ts", "last_request_id")
+    untouched = before.join(now.select("feature"), "feature", "left_anti")
+    return updated.unionByName(untouched)
 
 
 def stream_drift_monitor(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
                          out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Per-feature running mean, spread and out-of-distribution share of scoring features.
 
-    The state is the table of distinct scored requests kept beside the
-    checkpoint (``out/requests``, one folder per batch), so a restart with the
-    same checkpoint resumes it and a new checkpoint folder starts fresh. Values
-    are ordered by (ts, request_id) whatever their arrival order, so every batch
-    re-derives the per-feature status from that table; each batch also writes
-    the drift flag of its own requests (``out/flags``) for alerting.
+    Per-feature state (counts, running mean and variance, last value and the
+    (ts, request_id) of the newest value) is written after every micro-batch
+    beside the checkpoint (``out/state``), so a restart with the same checkpoint
+    resumes it and a new checkpoint folder starts fresh. A batch whose values
+    all come after everything seen so far continues each feature's recurrence
+    from that state and touches only its own rows. A batch holding a value
+    older than one already seen re-derives the state from the stored distinct
+    requests (``out/requests``), since values are ordered by (ts, request_id)
+    whatever their arrival order. Each batch also writes the drift flag of its
+    own requests (``out/flags``) for alerting.
     """
     checkpoint, out = _folders(spark, "stream-drift", checkpoint, out)
     ranges = read_table(spark, tables_dir, "feature_ranges")
     requests = scoring_requests(_requests(spark, tables_dir, files_per_trigger)).select(
         "request_id", "ts", "endpoint", "status_code", "features")
     req_root = os.path.join(out, "requests")
-    status_path = os.path.join(out, "status")
+    state_root = os.path.join(out, "state")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         write_batch(df, req_root, batch_id)
-        seen = read_batches(s, req_root, FEED_SCHEMA)
-        scored = drift.scored_values(seen, ranges)
-        status = drift.drift_status_from(scored).select(*[c.split()[0] for c in STATUS_SCHEMA.split(", ")])
-        status.write.mode("overwrite").parquet(status_path)
-        mine = s.read.schema(FEED_SCHEMA).parquet(batch_dir(req_root, batch_id)).select("request_id")
-        flags = drift.drift_flag_from(scored).join(mine, "request_id", "left_semi")
+        mine = s.read.schema(FEED_SCHEMA).parquet(batch_dir(req_root, batch_id))
+        earlier = [i for i in _batch_ids(state_root) if i < batch_id]
+        before = s.read.schema(STATE_SCHEMA).parquet(batch_dir(state_root, max(earlier))) if earlier else None
+        newest = None
+        if before is not None:
+            newest = before.agg(F.max(F.struct("last_ts", "last_request_id"))).first()[0]
+        first_new = mine.agg(F.min(F.struct("ts", "request_id"))).first()[0]
+        in_order = before is None or newest is None or (
+            first_new is not None and (first_new[0], first_new[1]) > (newest[0], newest[1]))
+        if in_order:
+            scored = drift.score_trace(drift.ewma_trace(drift.feature_values(mine), before), ranges)
+            state = drift_state(scored, before)
+            totals = (before.agg(F.sum("total_count"), F.sum("ood_count")).first() if before is not None
+                      else (0, 0))
+            t0, o0 = (totals[0] or 0), (totals[1] or 0)
+            f = drift.drift_flag_from(scored)
+            vals = F.col("values_so_far") + F.lit(t0)
+            oods = F.col("ood_so_far") + F.lit(o0)
+            flags = f.select("request_id", "ts", vals.alias("values_so_far"), oods.alias("ood_so_far"),
+                             F.when(oods / vals > drift.DRIFT_SHARE, 1).otherwise(0).cast("int").alias("drift"))
+        else:
+            scored = drift.scored_values(read_batches(s, req_root, FEED_SCHEMA), ranges)
+            state = drift_state(scored)
+            flags = drift.drift_flag_from(scored).join(mine.select("request_id"), "request_id", "left_semi")
+        write_batch(state, state_root, batch_id)
         write_batch(flags, os.path.join(out, "flags"), batch_id)
 
     run_available(_start(requests, sink, checkpoint))
-    return _read_or_empty(spark, status_path, STATUS_SCHEMA)
+    ids = _batch_ids(state_root)
+    if not ids:
+        return spark.createDataFrame([], STATUS_SCHEMA)
+    st = spark.read.schema(STATE_SCHEMA).parquet(batch_dir(state_root, max(ids)))
+    return st.select("feature", "total_count", "ood_count", (F.col("ood_count") / F.col("total_count")).alias("ood_ratio"),
+                     "mean", F.sqrt("var").alias("std"), "last_value")
