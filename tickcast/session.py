@@ -52,6 +52,35 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder, as a URI for Spark's readers and writers.
+
+    The scheme of ``spark.checkpoint.dir`` is kept, so the folder may lie in any
+    store Spark can reach. Without that setting a local run gets a folder of its
+    own; any other master is refused, since its executors would write to their
+    own disks.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tickcast-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_copy(df, name: str):
+    """Write ``df`` as Parquet to the shared folder and return the reread table.
+
+    For results that several later steps read: they are computed once, and a
+    lost executor costs a read of the written files, not a recomputation.
+    """
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
 
