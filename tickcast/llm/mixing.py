@@ -24,7 +24,7 @@ from tickcast.session import written_copy
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
-RANGE_ROWS = 50_000
+RANGE_ROWS = 4096
 KEY_SPAN = 1 << 40
 
 

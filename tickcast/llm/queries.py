@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.llm import embedding_dedup, line_dedup, mixing, packing, perspectives, pseudonyms, quality, simhash, token_files
+from tickcast.llm import embedding_dedup, line_dedup, mixing, packing, perspectives, pseudonyms, quality, simhash, suffix_dedup, token_files
 from tickcast.llm.tables import corpus_table
 from tickcast.llm.tokens import tokenizer_path
 from tickcast.session import shared_dir
@@ -20,6 +20,14 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
     return embedding_dedup.near_duplicates(corpus_table(spark, tables_dir, "embeddings"), threshold=0.93)
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without strings of 400 bytes that occur elsewhere."""
+    found = suffix_dedup.drop_repeated_passages(corpus_table(spark, tables_dir, "documents"), length=400)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as a training text for each of its participants."""
     return perspectives.perspectives(corpus_table(spark, tables_dir, "conversations"))
