@@ -34,7 +34,7 @@ from tickcast.llm.tokens import encode
 MAGIC = b"TOKSEG01"
 #: Bytes per id, then documents, documents without id, distinct ids, tokens, and levels of the hash.
 HEADER = struct.Struct("<8s6Q")
-SEGMENT_TOKENS = 8_000_000
+SEGMENT_TOKENS = 2_000_000
 PARTITION_BYTES = 16_000_000
 
 

@@ -14,13 +14,15 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
 #: Characters handled at once and words remembered; both bound a worker's memory.
-BATCH_CHARS = 2_000_000
-TABLE_WORDS = 1_000_000
+BATCH_CHARS = 500_000
+TABLE_WORDS = 600_000
+#: Words that stay when the table is full: those met first, which are the frequent ones.
+LASTING_WORDS = 300_000
 
 _CUTS = re.compile(r"(?<=\S)(?= \S)")
 _RARE_SPACE = re.compile(r"[^\S \n]")
@@ -41,14 +43,18 @@ class WordTable(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
         self.new: list[str] = []
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def forget(self) -> None:
+        """Drops the words met last."""
+        lasting = list(islice(self.items(), LASTING_WORDS))
+        self.clear()
+        self.update(lasting)
+        self.ends = self.ends[: len(lasting) + 1].copy()
+        self.ids = self.ids[: self.ends[-1]].copy()
+
     def __missing__(self, word: str | tuple[str]) -> int:
         """A string stands for itself after a space, a tuple for its only member as it is."""
         self[word] = number = len(self)
