@@ -5,7 +5,9 @@ word, so a word has the same ids wherever it stands. The words of a text are
 therefore looked up in a table, and the tokenizer encodes only those it has not
 met before. The cut lies before a single space between two other characters,
 where the split patterns of these tokenizers always cut; texts with other white
-space around their spaces are cut by a pattern that says just that.
+space around their spaces are cut by a pattern that says just that. A new word
+falls into parts where letters end and where a single line break ends, so that
+the many forms of a word with signs and line breaks around it are encoded once.
 """
 
 from __future__ import annotations
@@ -20,11 +22,12 @@ import numpy as np
 
 #: Characters handled at once and words remembered; both bound a worker's memory.
 BATCH_CHARS = 500_000
-TABLE_WORDS = 600_000
+TABLE_WORDS = 500_000
 #: Words that stay when the table is full: those met first, which are the frequent ones.
-LASTING_WORDS = 300_000
+LASTING_WORDS = 250_000
 
 _CUTS = re.compile(r"(?<=\S)(?= \S)")
+_PARTS = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~\n])|(?<=\S\n)(?=\S)")
 _RARE_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -44,11 +47,13 @@ class WordTable(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.new: list[str] = []
+        self.parts: dict[str, bytes] = {}
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
     def forget(self) -> None:
-        """Drops the words met last."""
+        """Drops the words and parts met last."""
+        self.parts = dict(islice(self.parts.items(), LASTING_WORDS))
         lasting = list(islice(self.items(), LASTING_WORDS))
         self.clear()
         self.update(lasting)
@@ -72,9 +77,14 @@ class WordTable(dict):
 
     def learn(self) -> None:
         """Encodes the words met since the last call."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        words = [_PARTS.split(word) for word in self.new]
+        unknown = list({part for parts in words for part in parts if part not in self.parts})
+        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            self.parts[part] = np.array(found.ids, np.uint32).tobytes()
+        known = self.parts.__getitem__
+        found = [b"".join(map(known, parts)) for parts in words]
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) // 4 for x in found], dtype=np.int64)])
         self.new = []
 
     def encoded(self, numbers: np.ndarray, end_id: int) -> np.ndarray:
@@ -96,7 +106,7 @@ def encode(texts: list[str | None], path: str, end_id: int) -> Iterator[tuple[in
     table = _table(path)
     at = 0
     while at < len(texts):
-        if len(table) > TABLE_WORDS:
+        if max(len(table), len(table.parts)) > TABLE_WORDS:
             table.forget()
         words, chars = [], 0
         for text in texts[at:]:
