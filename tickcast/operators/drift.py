@@ -18,6 +18,7 @@ result equals a serial scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, log
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,6 @@ from tickcast.session import cut_lineage
 DECAY = 0.99
 GAIN = 0.01
 BLOCK = 4096
-HORIZON = 150_000
 Z_LIMIT = 3.0
 DRIFT_SHARE = 0.1
 
@@ -43,7 +43,7 @@ def feature_values(api: DataFrame) -> DataFrame:
 
 def decayed_scan(
     df: DataFrame, keys: Sequence[str], seq: str, x: str, init: str | None, name: str,
-    decay: float = DECAY, gain: float = GAIN, block: int = BLOCK, horizon: int = HORIZON,
+    decay: float = DECAY, gain: float = GAIN, block: int = BLOCK, horizon: int | None = None,
 ) -> DataFrame:
     """Add ``{name}_after`` and ``{name}_before`` for ``s_t = decay*s_(t-1) + gain*x_t``.
 
@@ -52,6 +52,8 @@ def decayed_scan(
     """
     keys = list(keys)
     d = F.lit(decay)
+    if horizon is None:  # a weight below e^-745 is 0 in double precision
+        horizon = ceil(745 / -log(decay))
     j = F.pmod(F.col(seq) - 1, F.lit(block))
     b = df.withColumn("_k", F.floor((F.col(seq) - 1) / F.lit(block))).withColumn("_j", j)
     b = b.withColumn("_term", F.col(x) * F.pow(d, -F.col("_j")))
@@ -96,11 +98,22 @@ def ewma_trace(values: DataFrame, start: DataFrame | None = None) -> DataFrame:
         pos = pos.join(broadcast_if_small(st), "feature", "left").select(
             *pos.columns, F.coalesce("_sm", "value").alias("_m0"), F.coalesce("_sv", F.lit(0.0)).alias("_v0"))
     pos = cut_lineage(pos)
+    # While a feature only repeats its first value, the mean is that value and the
+    # variance exactly 0; the scan's rounding must not turn it into a tiny spread.
+    first = pos.where("seq = 1").select("feature", F.col("_m0").alias("_first"), F.col("_v0").alias("_first_var"))
+    changed = pos.join(first, "feature").where("_first_var > 0 or value <> _first").groupBy("feature").agg(
+        F.min(F.when(F.col("_first_var") > 0, 0).otherwise(F.col("seq"))).alias("_changed"))
+    pos = cut_lineage(pos.join(first.drop("_first_var").join(changed, "feature", "left"), "feature"))
+    still = {"before": F.coalesce(F.col("seq") <= F.col("_changed"), F.lit(True)),
+             "after": F.coalesce(F.col("seq") < F.col("_changed"), F.lit(True))}
     m = decayed_scan(pos, ["feature"], "seq", "value", "_m0", "mean")
+    for when, holds in still.items():
+        m = m.withColumn(f"mean_{when}", F.when(holds, F.col("_first")).otherwise(F.col(f"mean_{when}")))
     m = cut_lineage(m.withColumn("_d", (F.col("value") - F.col("mean_before")) ** 2))
     v = decayed_scan(m, ["feature"], "seq", "_d", "_v0", "var").drop("_m0", "_v0")
-    return v.withColumn("var_after", F.greatest("var_after", F.lit(0.0))).withColumn(
-        "var_before", F.greatest("var_before", F.lit(0.0))).drop("_d")
+    for when, holds in still.items():
+        v = v.withColumn(f"var_{when}", F.when(holds, 0.0).otherwise(F.greatest(f"var_{when}", F.lit(0.0))))
+    return v.drop("_d", "_first", "_changed")
 
 
 def with_ranges(values: DataFrame, ranges: DataFrame) -> DataFrame:

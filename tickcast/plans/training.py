@@ -21,7 +21,7 @@ from tickcast.functions.columns import nan_to_null
 from tickcast.operators import metrics as M
 from tickcast.operators import training as T
 from tickcast.operators.features import feature_build, input_columns
-from tickcast.session import fresh_dir
+from tickcast.session import folder_names, fresh_dir
 from tickcast.sources.tables import read_table
 
 KEYS = T.KEYS
@@ -169,7 +169,7 @@ def fit_and_score_trees(spark: SparkSession, rows: DataFrame, groups: list[str],
     workers = max(8, 4 * spark.sparkContext.defaultParallelism)
     with ThreadPoolExecutor(max_workers=workers) as ex:
         list(ex.map(one, range(len(jobs)), jobs))
-    if not os.path.exists(out):
+    if not folder_names(spark, out):
         return spark.createDataFrame([], "coin_id string")
     return spark.read.parquet(out).drop("fit")
 
@@ -388,7 +388,7 @@ def feature_importance(spark, d, top: int = 10):
     bundles = spark.read.parquet(os.path.join(out_dir, "bundles"))
     names = F.array(*[F.lit(c) for c in inputs])
     imp_path = os.path.join(out_dir, "importances")
-    if os.path.exists(imp_path):
+    if folder_names(spark, imp_path):
         imps = spark.read.parquet(imp_path).select(*KEYS, "model_type", F.from_json("importances", "array<double>").alias("_imp"))
         b = bundles.join(imps, [*KEYS, "model_type"], "left")
     else:

@@ -8,13 +8,13 @@ reader would use, and a rerun overwrites the same ``snapshot_id`` partitions
 
 from __future__ import annotations
 
-import os
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import utc_date
+from tickcast.session import folder_names
 
 FORMATS = ("parquet", "csv")
 
@@ -69,7 +69,7 @@ def snapshot_fingerprint(ticks: DataFrame, time_col: str = "extraction_time") ->
 def append_manifest(spark: SparkSession, manifest_dir: str, rows: DataFrame, key: str = "snapshot_id") -> None:
     """Append manifest rows whose key is not listed yet (so a rerun adds nothing twice)."""
     new = rows
-    if os.path.exists(manifest_dir):
+    if folder_names(spark, manifest_dir):
         have = spark.read.parquet(manifest_dir).select(key)
         new = rows.join(have, key, "left_anti")
     new.write.mode("append").parquet(manifest_dir)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tickcast.functions.columns import MICROS_PER_SECOND
 from tickcast.functions.histogram import bucket_quantile
 from tickcast.operators import drift, telemetry
-from tickcast.session import fresh_dir
+from tickcast.session import folder_names, fresh_dir
 from tickcast.sources.tables import read_table
 from tickcast.streaming.state import (
     batch_dir, read_batches, read_stream, run_available, use_rocksdb, write_batch,
@@ -49,7 +49,7 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "append"):
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if os.path.isdir(path):
+    if folder_names(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -169,7 +169,7 @@ def stream_latency_alerts(spark: SparkSession, tables_dir: str, checkpoint: str
         s = df.sparkSession
         df.write.mode("overwrite").parquet(counts_path)
         now = episodes_from_tick_counts(s.read.schema(TICK_COUNTS_SCHEMA).parquet(counts_path))
-        earlier = [i for i in _batch_ids(episodes_root) if i < batch_id]
+        earlier = [i for i in _batch_ids(spark, episodes_root) if i < batch_id]
         before = (s.read.schema(EPISODE_SCHEMA).parquet(batch_dir(episodes_root, max(earlier))) if earlier
                   else s.createDataFrame([], EPISODE_SCHEMA))
         write_batch(now, episodes_root, batch_id)
@@ -178,16 +178,14 @@ def stream_latency_alerts(spark: SparkSession, tables_dir: str, checkpoint: str
         write_batch(changed, alerts_root, batch_id)
 
     run_available(_start(state, sink, checkpoint, "complete"))
-    ids = _batch_ids(episodes_root)
+    ids = _batch_ids(spark, episodes_root)
     if not ids:
         return spark.createDataFrame([], EPISODE_SCHEMA)
     return spark.read.schema(EPISODE_SCHEMA).parquet(batch_dir(episodes_root, max(ids)))
 
 
-def _batch_ids(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    return [int(n.split("=", 1)[1]) for n in os.listdir(root) if n.startswith("batch_id=")]
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    return [int(n.split("=", 1)[1]) for n in folder_names(spark, root) if n.startswith("batch_id=")]
 
 
 # ---- scoring and drift ----------------------------------------------------------------------
@@ -294,7 +292,7 @@ def stream_drift_monitor(spark: SparkSession, tables_dir: str, checkpoint: str |
         s = df.sparkSession
         write_batch(df, req_root, batch_id)
         mine = s.read.schema(FEED_SCHEMA).parquet(batch_dir(req_root, batch_id))
-        earlier = [i for i in _batch_ids(state_root) if i < batch_id]
+        earlier = [i for i in _batch_ids(spark, state_root) if i < batch_id]
         before = s.read.schema(STATE_SCHEMA).parquet(batch_dir(state_root, max(earlier))) if earlier else None
         newest = None
         if before is not None:
@@ -321,7 +319,7 @@ def stream_drift_monitor(spark: SparkSession, tables_dir: str, checkpoint: str |
         write_batch(flags, os.path.join(out, "flags"), batch_id)
 
     run_available(_start(requests, sink, checkpoint))
-    ids = _batch_ids(state_root)
+    ids = _batch_ids(spark, state_root)
     if not ids:
         return spark.createDataFrame([], STATUS_SCHEMA)
     st = spark.read.schema(STATE_SCHEMA).parquet(batch_dir(state_root, max(ids)))

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickcast.session import folder_names
 from tickcast.sources.tables import SCHEMAS, table_path
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,7 +61,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch folders written under ``root`` (empty with ``schema`` when none exist)."""
-    if not os.path.isdir(root) or not any(n.startswith("batch_id=") for n in os.listdir(root)):
+    if not any(n.startswith("batch_id=") for n in folder_names(spark, root)):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).drop("batch_id")
 
