@@ -34,15 +34,15 @@ EPISODE_COLUMNS = ["rule", "label", "severity", "active_at", "fired_at", "resolv
 
 # The default rules: name, evaluation interval (s), for (s), severity.
 RULES = (
-    ("HighPredictionLatency", 30, 120, "warning"),
-    ("CriticalPredictionLatency", 30, 60, "critical"),
+    ("HighInferenceLatency", 30, 120, "warning"),
+    ("CriticalInferenceLatency", 30, 60, "critical"),
     ("HighErrorRate", 30, 300, "warning"),
-    ("ServiceDown", 30, 60, "critical"),
+    ("PredictionServiceDown", 30, 60, "critical"),
     ("DataDriftDetected", 60, 300, "warning"),
     ("HighOODRatio", 60, 600, "warning"),
     ("OODSpike", 60, 300, "warning"),
     ("NoPredictions", 60, 900, "info"),
-    ("UnusualPrediction", 60, 300, "warning"),
+    ("UnusualPredictions", 60, 300, "warning"),
     ("MeanOODRatioHigh", 60, 600, "warning"),
 )
 
