@@ -24,8 +24,8 @@ from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,11 +106,13 @@ def pack(pieces: DataFrame, n_pieces: int, tokens: int = SEQUENCE_TOKENS, docume
     groups = max(1, ceil(n_pieces / GROUP_PIECES))
     rows = pieces.drop("sequence_id", "offset", "pack_group").withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "piece"], ignore_index=True)
-        bins, group["offset"] = best_fit(group["length"].to_numpy(), capacities)
-        group["sequence_id"] = group.pop("pack_group") * (1 << 32) + bins
-        return group
+    def place(group: pa.Table) -> pa.Table:
+        # Only lengths and keys are put in order; the ids stay in the buffers they came in.
+        order = pc.sort_indices(group, [(c, "ascending") for c in ("length", "doc_id", "piece")]).to_numpy()
+        bins, offsets = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        bins[order], offsets[order] = best_fit(group["length"].to_numpy()[order], capacities)
+        first = group["pack_group"][0].as_py() << 32
+        return group.drop_columns("pack_group").append_column("offset", pa.array(offsets)).append_column("sequence_id", pa.array(first + bins))
 
     schema = rows.drop("pack_group").schema.add("offset", "long").add("sequence_id", "long")
-    return rows.groupBy("pack_group").applyInPandas(place, schema)
+    return rows.groupBy("pack_group").applyInArrow(place, schema)
