@@ -9,11 +9,8 @@ from __future__ import annotations
 
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +18,7 @@ from tickcast.functions.columns import nan_to_null
 from tickcast.operators import metrics as M
 from tickcast.operators import training as T
 from tickcast.operators.features import feature_build, input_columns
+from tickcast.operators.trees import fit_trees, score_trees
 from tickcast.session import folder_names, fresh_dir
 from tickcast.sources.tables import read_table
 
@@ -30,24 +28,6 @@ TREE_MODELS = MODEL_ORDER[3:]
 GROUP_TYPES = {"coin_id": "string", "vs_currency": "string", "fold": "int"}
 
 
-def tree_estimator(name: str, features: str = "fv", label: str = "label"):
-    """MLlib estimators for the tree presets.
-
-    MLlib fits each boosting tree to twice the residual and gives the first
-    tree full weight, so a learning rate r maps to ``stepSize = r / 2``.
-    MLlib has no minimum-rows-to-split setting; the leaf minimum is kept.
-    """
-    common = dict(featuresCol=features, labelCol=label, seed=42, minInstancesPerNode=2)
-    if name == "random_forest":
-        return RandomForestRegressor(numTrees=100, maxDepth=10, featureSubsetStrategy="all", **common)
-    if name == "gradient_boosting":
-        return GBTRegressor(maxIter=100, maxDepth=5, stepSize=0.05, **common)
-    if name in ("xgboost", "lightgbm"):
-        return GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
-                            featureSubsetStrategy="0.8", **common)
-    raise ValueError(f"unknown model type {name!r}")
-
-
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
@@ -122,56 +102,15 @@ def fit_and_score_linear(rows: DataFrame, groups: list[str], p: int, models=T.LI
     return scaler, coefs, pred
 
 
-ROWS_PER_FIT_TASK = 200_000
-
-
 def fit_and_score_trees(spark: SparkSession, rows: DataFrame, groups: list[str], p: int, models, save_dir: str | None = None) -> DataFrame:
-    """MLlib tree models, one fit per group and model.
-
-    Each fit reads only its group's training rows, cached in as many
-    partitions as its size needs (one per ``ROWS_PER_FIT_TASK`` rows), so a
-    small series costs one task per boosting step and a large one still
-    spreads over many. Fits are independent Spark jobs submitted from a thread
-    pool sized to the cluster's parallelism; only the group keys and their row
-    counts reach the driver.
-    """
-    train = rows.where(F.col("split") == "train")
-    scaler = T.fit_scaler(train, groups, p)
-    v = rows.join(scaler, groups).withColumn("fv", array_to_vector(T.scaled(F.col("features"), F.col("mu"), F.col("sd"))))
-    v = materialize(spark, v.select(*groups, "tick_id", "row_number", "split", "label", "fv"), "tree-input")
-    sizes = {tuple(r[:-1]): r[-1] for r in v.where(F.col("split") == "train").groupBy(*groups).count().collect()}
-    out = fresh_dir(spark, "tree-predictions")
-
-    def one(i, job):
-        key, model = job
-        cond = None
-        for g, val in zip(groups, key):
-            c = F.col(g) == F.lit(val)
-            cond = c if cond is None else cond & c
-        part = v.where(cond)
-        tasks = max(1, -(-sizes[key] // ROWS_PER_FIT_TASK))
-        fit_rows = part.where(F.col("split") == "train").coalesce(tasks).persist()
-        try:
-            fitted = tree_estimator(model).fit(fit_rows)
-        except Exception:
-            return
-        finally:
-            fit_rows.unpersist()
-        if save_dir is not None:
-            fitted.write().overwrite().save(os.path.join(save_dir, model, "__".join(str(k) for k in key)))
-        imp = json.dumps([float(x) for x in fitted.featureImportances.toArray()])
-        # one folder per fit: concurrent writers never share a commit folder
-        fitted.transform(part).select(*groups, "tick_id", "row_number", "split", "label", "prediction",
-                                      F.lit(model).alias("model_type"), F.lit(imp).alias("importances")) \
-            .write.parquet(os.path.join(out, f"fit={i}"))
-
-    jobs = [(k, m) for k in sizes for m in models]
-    workers = max(8, 4 * spark.sparkContext.defaultParallelism)
-    with ThreadPoolExecutor(max_workers=workers) as ex:
-        list(ex.map(one, range(len(jobs)), jobs))
-    if not folder_names(spark, out):
-        return spark.createDataFrame([], "coin_id string")
-    return spark.read.parquet(out).drop("fit")
+    """Tree models of all groups from their 'train' rows, saved as a table; predictions for all rows."""
+    scaler = T.fit_scaler(rows.where(F.col("split") == "train"), groups, p)
+    z = rows.join(scaler, groups).select(
+        *groups, "tick_id", "row_number", "split", "label", T.scaled(F.col("features"), F.col("mu"), F.col("sd")).alias("z"))
+    z = materialize(spark, z, "tree-input")
+    path = save_dir or fresh_dir(spark, "tree-models")
+    fit_trees(z.where(F.col("split") == "train"), groups, models).write.parquet(path)
+    return materialize(spark, score_trees(z, spark.read.parquet(path), groups), "tree-predictions")
 
 
 def fit_metrics(pred: DataFrame, groups: list[str]) -> DataFrame:
@@ -251,11 +190,9 @@ def run_training(spark: SparkSession, rows: DataFrame, inputs: list[str], out_di
     cols = [*KEYS, "tick_id", "row_number", "split", "label", "prediction", "model_type"]
     pred = lpred.select(*cols)
     trees = [m for m in TREE_MODELS if m in models]
-    tpred = None
     if trees:
         tpred = fit_and_score_trees(spark, rows, KEYS, p, trees, save_dir=os.path.join(out_dir, "tree_models"))
-        if "model_type" in tpred.columns:
-            pred = pred.unionByName(tpred.select(*cols))
+        pred = pred.unionByName(tpred.select(*cols))
     fitted = fit_metrics(pred, KEYS)
     series = rows.select(*KEYS, "n", "n_train").distinct()
     grid = series.withColumn("model_type", F.explode(F.array(*[F.lit(m) for m in models])))
@@ -269,13 +206,8 @@ def run_training(spark: SparkSession, rows: DataFrame, inputs: list[str], out_di
     best = report.where("is_best").select(*KEYS, "model_type")
     names = F.array(*[F.lit(c) for c in inputs])
     bundles = best.join(scaler, KEYS).join(coefs, [*KEYS, "model_type"], "left").select(
-        *KEYS, "model_type", "intercept", "weights", "mu", "sd", names.alias("feature_names"),
-        F.when(F.col("model_type").isin(*TREE_MODELS), F.concat_ws("/", F.lit(os.path.join(out_dir, "tree_models")),
-               F.col("model_type"), F.concat_ws("__", *KEYS))).alias("model_path"))
+        *KEYS, "model_type", "intercept", "weights", "mu", "sd", names.alias("feature_names"))
     bundles.write.mode("overwrite").parquet(os.path.join(out_dir, "bundles"))
-    if tpred is not None and "importances" in tpred.columns:
-        tpred.select(*KEYS, "model_type", "importances").distinct().write.mode("overwrite").parquet(
-            os.path.join(out_dir, "importances"))
     started = datetime.now(timezone.utc)
     runs = report.select(
         F.md5(F.concat_ws("|", F.lit(started.isoformat()), *KEYS, "model_type")).alias("run_id"),
@@ -359,13 +291,13 @@ def holdout_scores(spark: SparkSession, rows: DataFrame, bundle_dir: str) -> Dat
         "prediction", T.linear_prediction(F.col("z"), F.col("intercept"), F.col("weights")))
     cols = [*KEYS, "model_type", "tick_id", "timestamp", "label", "prediction"]
     out = lin.select(*cols)
-    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-    for b in bundles.where(F.col("model_path").isNotNull()).collect():
-        loader = RandomForestRegressionModel if b["model_type"] == "random_forest" else GBTRegressionModel
-        model = loader.load(b["model_path"])
-        part = test.where((F.col("coin_id") == b["coin_id"]) & (F.col("vs_currency") == b["vs_currency"]))
-        part = part.withColumn("fv", array_to_vector(T.scaled(F.col("features"), F.lit(b["mu"]), F.lit(b["sd"]))))
-        out = out.unionByName(model.transform(part).withColumn("model_type", F.lit(b["model_type"])).select(*cols))
+    models = os.path.join(bundle_dir, "tree_models")
+    if folder_names(spark, models):
+        best = bundles.where(F.col("model_type").isin(*TREE_MODELS)).select(*KEYS, "model_type", "mu", "sd")
+        z = test.join(best.drop("model_type"), KEYS).select(
+            *KEYS, "tick_id", "timestamp", "label", T.scaled(F.col("features"), F.col("mu"), F.col("sd")).alias("z"))
+        saved = spark.read.parquet(models).join(best, [*KEYS, "model_type"], "leftsemi")
+        out = out.unionByName(score_trees(z, saved, KEYS).select(*cols))
     return out
 
 
@@ -387,10 +319,12 @@ def feature_importance(spark, d, top: int = 10):
     rows, inputs, out_dir = latest_training(spark, d)
     bundles = spark.read.parquet(os.path.join(out_dir, "bundles"))
     names = F.array(*[F.lit(c) for c in inputs])
-    imp_path = os.path.join(out_dir, "importances")
-    if folder_names(spark, imp_path):
-        imps = spark.read.parquet(imp_path).select(*KEYS, "model_type", F.from_json("importances", "array<double>").alias("_imp"))
-        b = bundles.join(imps, [*KEYS, "model_type"], "left")
+    models = os.path.join(out_dir, "tree_models")
+    if folder_names(spark, models):
+        shares = spark.read.parquet(models).select(*KEYS, "model_type", F.posexplode("importances").alias("i", "share"))
+        shares = shares.groupBy(*KEYS, "model_type", "i").agg(F.avg("share").alias("share")).groupBy(*KEYS, "model_type").agg(
+            F.array_sort(F.collect_list(F.struct("i", "share"))).alias("shares"))
+        b = bundles.join(shares.withColumn("_imp", F.col("shares.share")), [*KEYS, "model_type"], "left")
     else:
         b = bundles.withColumn("_imp", F.lit(None).cast("array<double>"))
     vals = F.coalesce(F.transform("weights", lambda w: F.abs(w)), F.col("_imp"))
@@ -423,8 +357,7 @@ def time_series_cv(spark, d, models=MODEL_ORDER):
     trees = [m for m in TREE_MODELS if m in models]
     if trees:
         tp = fit_and_score_trees(spark, folds, groups, len(inputs), trees)
-        if "model_type" in tp.columns:
-            pred = pred.unionByName(tp.select(*cols))
+        pred = pred.unionByName(tp.select(*cols))
     e = pred.select(*groups, "model_type", "split", (F.col("label") - F.col("prediction")).alias("e"))
     agg = e.groupBy(*groups, "model_type").agg(
         F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows"),
