@@ -99,14 +99,34 @@ def test_ridge_from_gram_partials_equals_closed_form(spark, partitions):
         assert np.allclose(r["mu"], mu) and np.allclose(r["sd"], sd)
 
 
-def test_lasso_coordinate_descent_satisfies_optimality(spark):
+def _assert_optimal(Z, y, w, alpha):
+    """The gradient equals the penalty's slope on used inputs and stays below it on the others."""
+    grad = Z.T @ (y - Z @ w) / len(y)
+    used = w != 0
+    assert np.allclose(grad[used], alpha * np.sign(w[used]), atol=1e-6 * alpha)
+    assert np.all(np.abs(grad[~used]) <= alpha * (1 + 1e-6))
+
+
+def test_sparse_weights_satisfy_optimality():
     rng = np.random.default_rng(5)
-    n, p, alpha = 80, 4, 0.1
-    Z = rng.normal(size=(n, p))
+    n, alpha = 80, 0.1
+    Z = rng.normal(size=(n, 4))
     y = Z @ np.array([2.0, 0.0, -1.0, 0.05]) + rng.normal(0, 0.2, n)
-    zc, yc = Z - Z.mean(0), y - y.mean()
-    w = T._cd_elastic_net(zc.T @ zc, zc.T @ yc, n, alpha, 1.0)
-    grad = zc.T @ (yc - zc @ w) / n
-    active = w != 0
-    assert np.allclose(grad[active], alpha * np.sign(w[active]), atol=1e-6)
-    assert np.all(np.abs(grad[~active]) <= alpha + 1e-9)
+    Z, y = Z - Z.mean(0), y - y.mean()
+    _assert_optimal(Z, y, T.sparse_weights(Z.T @ Z, Z.T @ y, n * alpha, 0.0), alpha)
+
+
+def test_sparse_weights_of_a_price_and_its_lags():
+    """Nearly equal inputs, an exact difference of two others, a repeated and a constant input."""
+    rng = np.random.default_rng(6)
+    n, alpha = 300, 0.1
+    price = 60_000 + np.cumsum(rng.normal(0, 200, n + 30))
+    X = np.stack([price[30 - k:n + 30 - k] for k in range(1, 25)], axis=1)
+    X = np.column_stack([X, X[:, 0] - X[:, 1], X[:, 3], np.full(n, 7.0)])
+    sd = X.std(0)
+    Z = (X - X.mean(0)) / np.where(sd == 0, 1.0, sd)
+    y = price[30:] - price[30:].mean()
+    w = T.sparse_weights(Z.T @ Z, Z.T @ y, n * alpha, 0.0)
+    _assert_optimal(Z, y, w, alpha)
+    with pytest.raises(ArithmeticError):
+        T.sparse_weights(Z.T @ Z, Z.T @ y, n * alpha, 0.0, max_steps=2)

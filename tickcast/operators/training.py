@@ -137,30 +137,58 @@ def gram_stats(train_scaled: DataFrame, groups: Sequence[str], p: int, group_typ
     return part.groupBy(*groups, "i", "j").agg(F.sum("v").alias("v"))
 
 
-def _cd_elastic_net(G, c, n, alpha, rho, max_iter=1000, tol=1e-10):
-    """Coordinate descent on the Gram form of RSS/(2n) + alpha*rho*|w|_1 + alpha*(1-rho)/2*|w|^2."""
-    p = G.shape[0]
+def sparse_weights(G: np.ndarray, c: np.ndarray, l1: float, l2: float, max_steps: int = 1000) -> np.ndarray:
+    """The exact minimum of w'Gw/2 - c'w + l1*|w|_1 + l2*|w|^2/2, by an active set of inputs.
+
+    The input that breaks the optimality conditions most enters the set; the
+    set's equations are then solved outright, and an input whose weight would
+    change sign on the way there leaves. Prices and their lags are nearly
+    collinear, which stalls coordinate-wise descent far from the minimum but
+    costs this method nothing. Along directions that the data cannot tell apart,
+    weights shrink until one reaches zero. Raises ArithmeticError when
+    ``max_steps`` solves don't reach the minimum.
+    """
+    p = len(c)
+    H = G + l2 * np.eye(p)
     w = np.zeros(p)
-    l1 = n * alpha * rho
-    l2 = n * alpha * (1 - rho)
-    diag = np.diag(G)
-    grad = c.copy()  # c - G w with w = 0
-    for _ in range(max_iter):
-        max_delta = 0.0
-        max_w = 0.0
-        for j in range(p):
-            if diag[j] <= 0:
-                continue
-            old = w[j]
-            rho_j = grad[j] + diag[j] * old
-            new = np.sign(rho_j) * max(abs(rho_j) - l1, 0.0) / (diag[j] + l2)
-            if new != old:
-                grad -= G[:, j] * (new - old)
-                w[j] = new
-            max_delta = max(max_delta, abs(new - old))
-            max_w = max(max_w, abs(new))
-        if max_w == 0 or max_delta / max_w < tol:
+    sign = np.zeros(p)
+    active: list[int] = []
+    stuck: set[int] = set()
+    steps = 0
+    while True:
+        pull = c - H @ w
+        idle = [j for j in range(p) if sign[j] == 0 and H[j, j] > 0 and j not in stuck]
+        enter = max(idle, key=lambda j: abs(pull[j]), default=None)
+        if enter is None or abs(pull[enter]) <= l1 * (1 + 1e-9):
             break
+        sign[enter] = np.sign(pull[enter])
+        active.append(enter)
+        moved = False
+        while active:
+            steps += 1
+            if steps > max_steps:
+                raise ArithmeticError(f"no minimum within {max_steps} steps")
+            A = np.array(active)
+            curvature, axes = np.linalg.eigh(H[np.ix_(A, A)])
+            slope = axes.T @ ((c - H @ w)[A] - l1 * sign[A])
+            flat = curvature <= curvature[-1] * 1e-13
+            if np.any(np.abs(slope[flat]) > 1e-9 * l1):
+                step, full = axes[:, flat] @ slope[flat], np.inf
+            else:
+                step, full = axes[:, ~flat] @ (slope[~flat] / curvature[~flat]), 1.0
+            shrinking = sign[A] * step < 0
+            reach = np.full(len(A), np.inf)
+            reach[shrinking] = np.abs(w[A][shrinking] / step[shrinking])
+            first = int(np.argmin(reach))
+            if reach[first] >= full:
+                w[A] += step
+                moved = True
+                break
+            w[A] += reach[first] * step
+            moved = moved or reach[first] > 0
+            w[A[first]] = sign[A[first]] = 0.0
+            active.pop(first)
+        stuck = set() if moved else stuck | {enter}
     return w
 
 
@@ -190,17 +218,20 @@ def solve_linear(stats: pd.DataFrame, p: int, model: tuple) -> tuple[float, list
     if name == "ridge":
         w = np.linalg.solve(Gc + alpha * np.eye(p), cc) if p else np.zeros(0)
     else:
-        w = _cd_elastic_net(Gc, cc, n, alpha, rho)
+        w = sparse_weights(Gc, cc, n * alpha * rho, n * alpha * (1 - rho))
     b = ybar - float(zbar @ w)
     return float(b), [float(x) for x in w]
 
 
-COEF_SCHEMA = "model_type string, intercept double, weights array<double>"
+COEF_SCHEMA = "model_type string, intercept double, weights array<double>, failure string"
 
 
 def fit_linear(stats: DataFrame, groups: Sequence[str], p: int, group_types: dict[str, str],
                models: Sequence[tuple] = LINEAR_MODELS) -> DataFrame:
-    """One coefficient row per group and linear model (a p x p solve per group)."""
+    """One coefficient row per group and linear model (a p x p solve per group).
+
+    A fit that has no solution keeps NULL coefficients and the reason in ``failure``.
+    """
     groups = list(groups)
     schema = ", ".join([f"{g} {group_types[g]}" for g in groups]) + ", " + COEF_SCHEMA
 
@@ -208,12 +239,13 @@ def fit_linear(stats: DataFrame, groups: Sequence[str], p: int, group_types: dic
         out = []
         key = {g: pdf[g].iloc[0] for g in groups}
         for m in models:
+            b = w = failure = None
             try:
                 b, w = solve_linear(pdf, p, m)
-            except Exception:
-                b, w = None, None
-            out.append({**key, "model_type": m[0], "intercept": b, "weights": w})
-        return pd.DataFrame(out, columns=[*groups, "model_type", "intercept", "weights"])
+            except (ArithmeticError, np.linalg.LinAlgError) as e:
+                failure = f"{type(e).__name__}: {e}"
+            out.append({**key, "model_type": m[0], "intercept": b, "weights": w, "failure": failure})
+        return pd.DataFrame(out, columns=[*groups, "model_type", "intercept", "weights", "failure"])
 
     return stats.groupBy(*groups).applyInPandas(solve, schema)
 
