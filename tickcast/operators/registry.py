@@ -5,7 +5,7 @@ event of the same model moved another version into that stage with
 ``archive_existing`` set, which archives it. That later event is found with an
 as-of lookup per (model, stage): the log's events and the versions' last events
 are unioned and the first archiving event after each version's last event is
-read with a forward-looking window over that (model, stage) partition.
+read with a running window over that (model, stage) partition, newest event first.
 """
 
 from __future__ import annotations
@@ -44,8 +44,10 @@ def version_stages(events: DataFrame) -> DataFrame:
             "model_name", "stage", "event_time", "event_id", F.lit(1).alias("kind"), "version",
             F.lit(None).cast("timestamp").alias("arch_time"))
     )
-    w = Window.partitionBy("model_name", "stage").orderBy("event_time", "event_id", "kind").rowsBetween(1, Window.unboundedFollowing)
-    archived = u.withColumn("archived_at", F.first("arch_time", ignorenulls=True).over(w)).where(
+    # newest first, so that "the first one after" is a running value and each row is visited once
+    w = Window.partitionBy("model_name", "stage").orderBy(
+        F.desc("event_time"), F.desc("event_id"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    archived = u.withColumn("archived_at", F.last("arch_time", ignorenulls=True).over(w)).where(
         (F.col("kind") == 1) & F.col("archived_at").isNotNull()
     ).select("model_name", "version", "archived_at")
     out = last.join(archived, ["model_name", "version"], "left").join(rejected, ["model_name", "version"], "left")
