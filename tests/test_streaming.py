@@ -107,11 +107,11 @@ def test_stream_scoring_one_row_per_request_and_model_swap(spark, landing):
     first = {"model_name": "m1", "features": ["price_lag_1h", "hour"], "mu": [1.0, 2.0], "sd": [2.0, 4.0],
              "weights": [0.5, -1.0], "intercept": 3.0}
     second = dict(first, model_name="m2", intercept=-7.0)
-    save_bundle(first, model_dir)
+    save_bundle(spark, first, model_dir)
     ckpt, out = os.path.join(run, "checkpoint"), os.path.join(run, "out")
     _land(dst, "api_requests", pieces[0], 0)
     streams.stream_scoring(spark, dst, checkpoint=ckpt, out=out, model_dir=model_dir, files_per_trigger=1)
-    save_bundle(second, model_dir)
+    save_bundle(spark, second, model_dir)
     for i, p in enumerate(pieces[1:], start=1):
         _land(dst, "api_requests", p, i)
     got = to_pandas(streams.stream_scoring(spark, dst, checkpoint=ckpt, out=out, model_dir=model_dir,

@@ -24,11 +24,11 @@ REPORT_COLUMNS = ("coin_id", "vs_currency", "check_name", "severity", "passed",
 
 
 class QualityGateError(RuntimeError):
-    """Raised when no series passes the gate; carries the report rows."""
+    """Raised when no series passes the gate; ``report`` is the whole quality report as a table."""
 
-    def __init__(self, message: str, report: list | None = None):
+    def __init__(self, message: str, report: DataFrame):
         super().__init__(message)
-        self.report = report or []
+        self.report = report
 
 
 def _missing(c: str):
@@ -93,11 +93,10 @@ def passing_series(report: DataFrame, keys: Sequence[str] = ("coin_id", "vs_curr
 
 def gate(ticks: DataFrame, report: DataFrame, keys: Sequence[str] = ("coin_id", "vs_currency")) -> DataFrame:
     """Keep only rows of series whose error checks all pass (a semi join on the series key)."""
-    return ticks.join(passing_series(report, keys), list(keys), "left_semi")
+    return ticks.join(passing_series(report, keys), list(keys), "left_semi").select(*ticks.columns)
 
 
-def require_any_pass(report: DataFrame, keys: Sequence[str] = ("coin_id", "vs_currency")) -> None:
+def require_any_pass(report: DataFrame) -> None:
     """Stop the run with the report when no series passes."""
-    if report.where("series_passed").limit(1).count() == 0:
-        failed = report.where(~F.col("passed") & (F.col("severity") == "error")).limit(1000).collect()
-        raise QualityGateError("no series passed the quality gate", failed)
+    if report.where("series_passed").isEmpty():
+        raise QualityGateError("no series passed the quality gate", report)

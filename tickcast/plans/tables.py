@@ -1,7 +1,7 @@
 """Jobs over a folder of landed tables, one function per report or derived table.
 
 Each function takes the session and the folder holding the tables and returns
-a lazy DataFrame; nothing is collected except small verdicts where a job must
+a DataFrame; nothing is collected except small verdicts where a job must
 decide (a gate) or a scalar bound (an evaluation range).
 """
 
@@ -11,9 +11,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickcast.operators import bars, drift, features, metrics, profiling, quality, registry, runs, telemetry
+from tickcast.operators import bars, drift, features, metrics, profiling, quality, registry, runs, settlement, telemetry
+from tickcast.session import shared_dir, written_copy
 from tickcast.sources import payloads
-from tickcast.sources.tables import read_table
+from tickcast.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -86,6 +87,10 @@ def served_forecast_accuracy(spark, d):
     return metrics.served_forecast_accuracy(_errors(spark, d))
 
 
+def forecast_settlement(spark, d):
+    return settlement.forecast_settlement(_t(spark, d, "predictions"), _t(spark, d, "price_ticks"))
+
+
 # run history
 def recent_runs(spark, d):
     return runs.recent_runs(_t(spark, d, "runs"))
@@ -141,7 +146,12 @@ def model_catalog(spark, d):
 
 
 def model_promotion(spark, d):
-    return registry.model_promotion(_t(spark, d, "stage_events"), _t(spark, d, "runs"))
+    """The decision per model; promoted versions get a Production event in a stage log under the shared folder."""
+    events = _t(spark, d, "stage_events")
+    decided = written_copy(registry.model_promotion(events, _t(spark, d, "runs")), "promotions")
+    registry.promotion_events(decided, events, datetime.now(timezone.utc)).write.mode("append").parquet(
+        shared_dir(spark, "stage-log"))
+    return decided
 
 
 # sources
@@ -166,7 +176,19 @@ AS_OF = datetime(2025, 6, 1, tzinfo=timezone.utc)
 
 
 def raw_quality_gate(spark, d):
-    return quality.quality_report(_t(spark, d, "price_ticks"), as_of=AS_OF)
+    """The written quality report; runs that go on from it stop when no series passes."""
+    return written_copy(quality.quality_report(_t(spark, d, "price_ticks"), as_of=AS_OF), "quality-report")
+
+
+def quality_gate_filter(spark, d):
+    """Every stored row of the series that pass all error-level checks; fails with the report when none does.
+
+    The table is read with its own columns, so that a missing one is noticed.
+    """
+    ticks = spark.read.parquet(table_path(d, "feed_ticks"))
+    report = written_copy(quality.quality_report(ticks, as_of=AS_OF), "quality-report")
+    quality.require_any_pass(report)
+    return quality.gate(ticks, report)
 
 
 def dataset_stats(spark, d):
@@ -266,8 +288,12 @@ def latest_snapshot_scan(spark, d):
 
 
 def head_sample(spark, d):
+    """The first rows in time order, also written as one CSV file under the shared folder."""
     from tickcast.sources.snapshots import head_sample as head
-    return head(_t(spark, d, "price_ticks"))
+    from tickcast.sources.snapshots import write_sample_csv
+    sample = written_copy(head(_t(spark, d, "price_ticks")), "head-sample")
+    write_sample_csv(sample.orderBy("timestamp", "tick_id"), shared_dir(spark, "head-sample-csv"))
+    return sample
 
 
 def snapshot_fingerprint(spark, d):

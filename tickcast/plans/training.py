@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from tickcast.functions.columns import nan_to_null
 from tickcast.operators import metrics as M
 from tickcast.operators import training as T
-from tickcast.operators.features import feature_build, input_columns
+from tickcast.operators.drift import feature_values
+from tickcast.operators.features import clean_ticks, feature_build, input_columns, with_features
 from tickcast.operators.trees import fit_trees, score_trees
-from tickcast.session import folder_names, fresh_dir
-from tickcast.sources.tables import read_table
+from tickcast.session import folder_names, shared_dir, shared_root, written_copy
+from tickcast.sources.snapshots import content_hash
+from tickcast.sources.tables import read_table, table_path
 
 KEYS = T.KEYS
 MODEL_ORDER = ("ridge", "lasso", "elasticnet", "random_forest", "gradient_boosting", "xgboost", "lightgbm")
@@ -28,12 +30,6 @@ TREE_MODELS = MODEL_ORDER[3:]
 GROUP_TYPES = {"coin_id": "string", "vs_currency": "string", "fold": "int"}
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table written once to the scratch folder and read back.
 
@@ -41,14 +37,14 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts, joins); reading a written table keeps each of those plans short and
     computes the windows once.
     """
-    return materialize(spark, feature_build(read_table(spark, tables_dir, "price_ticks")), "features")
+    return written_copy(feature_build(read_table(spark, tables_dir, "price_ticks")), "features")
 
 
 def split_matrix(spark: SparkSession, tables_dir: str, test_size: float = T.TEST_SIZE) -> tuple[DataFrame, list[str]]:
     feats = feature_table(spark, tables_dir)
     inputs = input_columns(feats)
     s = T.with_split(T.training_matrix(feats), test_size)
-    return materialize(spark, s, "split-matrix"), inputs
+    return written_copy(s, "split-matrix"), inputs
 
 
 # ---- inputs and splits ----------------------------------------------------------------------
@@ -66,8 +62,8 @@ def shuffled_split(spark, d):
     return T.shuffled_split(feature_table(spark, d).select("tick_id", *KEYS))
 
 
-def standard_scale(spark, d):
-    feats = feature_table(spark, d)
+def scales(feats: DataFrame) -> DataFrame:
+    """Mean and population std of each model input over the training rows of each series."""
     inputs = input_columns(feats)
     s = T.with_split(T.training_matrix(feats)).where(F.col("split") == "train")
     sc = T.fit_scaler(s, KEYS, len(inputs))
@@ -77,6 +73,10 @@ def standard_scale(spark, d):
         *KEYS, "_z.feature", "_z.mean", "_z.scale")
 
 
+def standard_scale(spark, d):
+    return scales(feature_table(spark, d))
+
+
 def naive_forecast_baseline(spark, d):
     """'Next price = current price' scored on each series' test rows."""
     feats = feature_table(spark, d).select("tick_id", *KEYS, "timestamp", "price", "target_price_1h")
@@ -107,10 +107,10 @@ def fit_and_score_trees(spark: SparkSession, rows: DataFrame, groups: list[str],
     scaler = T.fit_scaler(rows.where(F.col("split") == "train"), groups, p)
     z = rows.join(scaler, groups).select(
         *groups, "tick_id", "row_number", "split", "label", T.scaled(F.col("features"), F.col("mu"), F.col("sd")).alias("z"))
-    z = materialize(spark, z, "tree-input")
-    path = save_dir or fresh_dir(spark, "tree-models")
+    z = written_copy(z, "tree-input")
+    path = save_dir or shared_dir(spark, "tree-models")
     fit_trees(z.where(F.col("split") == "train"), groups, models).write.parquet(path)
-    return materialize(spark, score_trees(z, spark.read.parquet(path), groups), "tree-predictions")
+    return written_copy(score_trees(z, spark.read.parquet(path), groups), "tree-predictions")
 
 
 def fit_metrics(pred: DataFrame, groups: list[str]) -> DataFrame:
@@ -183,8 +183,8 @@ def run_training(spark: SparkSession, rows: DataFrame, inputs: list[str], out_di
     p = len(inputs)
     lin = [m for m in T.LINEAR_MODELS if m[0] in models]
     scaler, coefs, lpred = fit_and_score_linear(rows, KEYS, p, lin)
-    coefs = materialize(spark, coefs, "linear-coefs")
-    scaler = materialize(spark, scaler, "scalers")
+    coefs = written_copy(coefs, "linear-coefs")
+    scaler = written_copy(scaler, "scalers")
     lpred = rows.join(scaler, KEYS).withColumn("z", T.scaled(F.col("features"), F.col("mu"), F.col("sd"))).join(
         coefs, KEYS).withColumn("prediction", T.linear_prediction(F.col("z"), F.col("intercept"), F.col("weights")))
     cols = [*KEYS, "tick_id", "row_number", "split", "label", "prediction", "model_type"]
@@ -203,13 +203,22 @@ def run_training(spark: SparkSession, rows: DataFrame, inputs: list[str], out_di
     report = spark.read.parquet(os.path.join(out_dir, "report"))
     if report.where("is_best").limit(1).count() == 0:
         raise RuntimeError("no model could be fitted")
-    best = report.where("is_best").select(*KEYS, "model_type")
     names = F.array(*[F.lit(c) for c in inputs])
+    figures = ["train_rmse", "test_rmse", "test_mae", "test_r2", "test_mape"]
+    best = report.where("is_best").select(*KEYS, "model_type", F.struct(*figures).alias("metrics"))
+    pred.where(F.col("split") == "test").join(best, [*KEYS, "model_type"], "leftsemi").select(
+        *KEYS, "model_type", "tick_id", "prediction").write.parquet(f"{out_dir}/fitted_predictions")
+    scaler.join(coefs, KEYS).select(*KEYS, "model_type", "intercept", "weights", "mu", "sd", names.alias("feature_names")) \
+        .write.parquet(f"{out_dir}/linear_models")
     bundles = best.join(scaler, KEYS).join(coefs, [*KEYS, "model_type"], "left").select(
-        *KEYS, "model_type", "intercept", "weights", "mu", "sd", names.alias("feature_names"))
-    bundles.write.mode("overwrite").parquet(os.path.join(out_dir, "bundles"))
+        *KEYS, "model_type", "intercept", "weights", "mu", "sd", names.alias("feature_names"), "metrics")
+    bundles.write.parquet(f"{out_dir}/bundles")
     started = datetime.now(timezone.utc)
-    runs = report.select(
+    failures = coefs.select(*KEYS, "model_type", "failure")
+    if trees:
+        failures = failures.unionByName(spark.read.parquet(f"{out_dir}/tree_models").select(*KEYS, "model_type", "failure"))
+    failures = failures.groupBy(*KEYS, "model_type").agg(F.min("failure").alias("failure"))
+    runs = report.join(failures, [*KEYS, "model_type"], "left").select(
         F.md5(F.concat_ws("|", F.lit(started.isoformat()), *KEYS, "model_type")).alias("run_id"),
         F.concat(F.lit("price-forecast/"), F.col("coin_id")).alias("experiment"),
         F.concat_ws("-", "model_type", "vs_currency").alias("run_name"), F.lit(started).cast("timestamp").alias("start_time"),
@@ -218,7 +227,8 @@ def run_training(spark: SparkSession, rows: DataFrame, inputs: list[str], out_di
         "model_type", F.create_map(F.lit("test_size"), F.lit("0.2")).alias("params"),
         F.map_from_arrays(F.array(*[F.lit(x) for x in ("rmse", "mae", "r2", "mape", "train_rmse")]),
                           F.array("test_rmse", "test_mae", "test_r2", "test_mape", "train_rmse")).alias("metrics"),
-        F.create_map(F.lit("run_kind"), F.lit("training"), F.lit("coin_id"), F.col("coin_id")).alias("tags"))
+        F.map_from_arrays(F.array(*map(F.lit, ("run_kind", "coin_id", "failure"))),
+                          F.array(F.lit("training"), "coin_id", "failure")).alias("tags"))
     runs.write.mode("append").parquet(os.path.join(out_dir, "runs"))
     return report
 
@@ -229,73 +239,64 @@ def model_training(spark, d):
     return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
-def _tables_stamp(tables_dir: str) -> str:
-    """Identifies the price table's current content by path, size and modification time."""
-    import hashlib
-
-    from tickcast.sources.tables import table_path
-    path = os.path.abspath(table_path(tables_dir, "price_ticks"))
-    parts = [path]
-    for root, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [os.path.basename(path)])]:
-        for f in sorted(files):
-            st = os.stat(os.path.join(root, f))
-            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
-
-
-def _registry_marker(spark: SparkSession, tables_dir: str) -> str:
-    from tickcast.session import scratch_root
-    return os.path.join(scratch_root(spark), f"training-{_tables_stamp(tables_dir)}", "_LATEST")
+def _training_log(spark: SparkSession, tables_dir: str) -> str:
+    """Where training runs over the price table's current files are listed (their names, sizes and times)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, "price_ticks"))
+    stamp = files.agg(content_hash(["path", "length", "modificationTime"])).first()[0] or 0
+    return f"{shared_root(spark)}/training-log-{stamp & (2 ** 64 - 1):016x}"
 
 
 def train_and_register(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
-    """Run training over the tables and make it the newest run that readers pick up.
+    """Run training over the tables and list it as the newest run.
 
-    The pointer file is replaced atomically only after the bundles, report and
-    runs are written, so a reader never sees a half-written run.
+    The run is listed only after its bundles, report and runs are written, so a
+    reader never sees a half-written run.
     """
     rows, inputs = split_matrix(spark, tables_dir)
-    out_dir = fresh_dir(spark, "training")
+    out_dir = shared_dir(spark, "training")
     run_training(spark, rows, inputs, out_dir)
-    rows_path = os.path.join(out_dir, "split_matrix")
-    rows.write.parquet(rows_path)
-    marker = _registry_marker(spark, tables_dir)
-    os.makedirs(os.path.dirname(marker), exist_ok=True)
-    tmp = f"{marker}.{os.getpid()}.tmp"
-    with open(tmp, "w") as f:
-        json.dump({"rows": rows_path, "inputs": inputs, "out_dir": out_dir}, f)
-    os.replace(tmp, marker)
-    return spark.read.parquet(rows_path), inputs, out_dir
+    rows.write.parquet(f"{out_dir}/split_matrix")
+    spark.createDataFrame([(datetime.now(timezone.utc), out_dir, inputs)], "trained_at timestamp, out_dir string, inputs array<string>") \
+        .coalesce(1).write.mode("append").parquet(_training_log(spark, tables_dir))
+    return spark.read.parquet(f"{out_dir}/split_matrix"), inputs, out_dir
+
+
+def newest_training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str] | None:
+    """Split rows, input names and folder of the newest completed training run over these tables, if any."""
+    log = _training_log(spark, tables_dir)
+    if not folder_names(spark, log):
+        return None
+    run = spark.read.parquet(log).orderBy(F.desc("trained_at")).first()
+    return spark.read.parquet(f"{run['out_dir']}/split_matrix"), run["inputs"], run["out_dir"]
 
 
 def latest_training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
     """The newest completed training run over these tables, run now if there is none.
 
-    Evaluation and importance read the saved bundles like a serving process
-    would, instead of fitting every model again.
+    Evaluation, importance and forecasts read the saved bundles like a serving
+    process would, instead of fitting every model again.
     """
-    marker = _registry_marker(spark, tables_dir)
-    if os.path.exists(marker):
-        with open(marker) as f:
-            meta = json.load(f)
-        return spark.read.parquet(meta["rows"]), meta["inputs"], meta["out_dir"]
-    return train_and_register(spark, tables_dir)
-
-
-def holdout_scores(spark: SparkSession, rows: DataFrame, bundle_dir: str) -> DataFrame:
-    """Score each series' test rows with its saved bundle (scaler, feature order, model)."""
-    bundles = spark.read.parquet(os.path.join(bundle_dir, "bundles"))
-    test = rows.where(F.col("split") == "test")
-    lin = test.join(bundles.where(F.col("weights").isNotNull()), KEYS).withColumn(
-        "z", T.scaled(F.col("features"), F.col("mu"), F.col("sd"))).withColumn(
-        "prediction", T.linear_prediction(F.col("z"), F.col("intercept"), F.col("weights")))
-    cols = [*KEYS, "model_type", "tick_id", "timestamp", "label", "prediction"]
-    out = lin.select(*cols)
-    models = os.path.join(bundle_dir, "tree_models")
+    return newest_training(spark, tables_dir) or train_and_register(spark, tables_dir)
+
+
+def score_with_bundles(spark: SparkSession, rows: DataFrame, out_dir: str, keep: list[str]) -> DataFrame:
+    """``rows`` (with ``tick_id`` and ``features``) scored with their series' saved best model.
+
+    Scaler, feature order and model come from the saved files alone. Series
+    without a saved model give no rows.
+    """
+    if not folder_names(spark, f"{out_dir}/bundles"):
+        raise FileNotFoundError(f"no saved models in {out_dir}")
+    bundles = spark.read.parquet(f"{out_dir}/bundles")
+    cols = [*KEYS, "model_type", "tick_id", *keep, "prediction"]
+    out = rows.join(bundles.where(F.col("weights").isNotNull()).select(*KEYS, "model_type", "intercept", "weights", "mu", "sd"), KEYS) \
+        .withColumn("z", T.scaled(F.col("features"), F.col("mu"), F.col("sd"))) \
+        .withColumn("prediction", T.linear_prediction(F.col("z"), F.col("intercept"), F.col("weights"))).select(*cols)
+    models = f"{out_dir}/tree_models"
     if folder_names(spark, models):
         best = bundles.where(F.col("model_type").isin(*TREE_MODELS)).select(*KEYS, "model_type", "mu", "sd")
-        z = test.join(best.drop("model_type"), KEYS).select(
-            *KEYS, "tick_id", "timestamp", "label", T.scaled(F.col("features"), F.col("mu"), F.col("sd")).alias("z"))
+        z = rows.join(best.drop("model_type"), KEYS).select(
+            *KEYS, "tick_id", *keep, T.scaled(F.col("features"), F.col("mu"), F.col("sd")).alias("z"))
         saved = spark.read.parquet(models).join(best, [*KEYS, "model_type"], "leftsemi")
         out = out.unionByName(score_trees(z, saved, KEYS).select(*cols))
     return out
@@ -304,7 +305,7 @@ def holdout_scores(spark: SparkSession, rows: DataFrame, bundle_dir: str) -> Dat
 def holdout_evaluation(spark, d):
     """Holdout error, spread and direction metrics of each series' saved best model."""
     rows, inputs, out_dir = latest_training(spark, d)
-    s = holdout_scores(spark, rows, out_dir)
+    s = score_with_bundles(spark, rows.where(F.col("split") == "test"), out_dir, ["timestamp", "label"])
     e = s.select(*KEYS, "model_type", "tick_id", "timestamp", F.col("label").alias("y"), F.col("prediction").alias("yhat"),
                  (F.col("label") - F.col("prediction")).alias("e"))
     g = [*KEYS, "model_type"]
@@ -368,24 +369,37 @@ def time_series_cv(spark, d, models=MODEL_ORDER):
 # ---- scoring --------------------------------------------------------------------------------
 
 def linear_bundle(spark: SparkSession, tables_dir: str, coin: str = "quorvex", currency: str = "usd") -> dict:
-    """Fit the ridge model of one series and return its parameters (feature order, scaler, weights)."""
-    rows, inputs = split_matrix(spark, tables_dir)
-    series = rows.where((F.col("coin_id") == coin) & (F.col("vs_currency") == currency))
-    scaler, coefs, _ = fit_and_score_linear(series, KEYS, len(inputs), [T.RIDGE])
-    b = coefs.join(scaler, KEYS).first()
-    return {"model_name": f"forecaster-{coin}", "features": inputs, "mu": list(b["mu"]), "sd": list(b["sd"]),
+    """The ridge model of one series: feature order, scaler and weights.
+
+    Taken from the newest training run over these tables. Without one, the model
+    is fitted from this series alone.
+    """
+    this = (F.col("coin_id") == coin) & (F.col("vs_currency") == currency)
+    trained = newest_training(spark, tables_dir)
+    if trained:
+        _, inputs, out_dir = trained
+        found = spark.read.parquet(f"{out_dir}/linear_models").where(this & (F.col("model_type") == T.RIDGE[0]))
+    else:
+        feats = written_copy(feature_build(read_table(spark, tables_dir, "price_ticks").where(this)), "features")
+        inputs = input_columns(feats)
+        scaler, coefs, _ = fit_and_score_linear(T.with_split(T.training_matrix(feats)), KEYS, len(inputs), [T.RIDGE])
+        found = coefs.join(scaler, KEYS)
+    b = found.first()
+    if b is None or b["weights"] is None:
+        raise LookupError(f"no ridge model of {coin}/{currency}")
+    return {"model_name": f"forecaster-{coin}", "features": list(inputs), "mu": list(b["mu"]), "sd": list(b["sd"]),
             "weights": list(b["weights"]), "intercept": float(b["intercept"])}
 
 
-def save_bundle(bundle: dict, path: str) -> None:
-    os.makedirs(path, exist_ok=True)
-    with open(os.path.join(path, "bundle.json"), "w") as f:
-        json.dump(bundle, f)
+def save_bundle(spark: SparkSession, bundle: dict, path: str) -> None:
+    """Save a model as the newest version in the folder ``path``; earlier versions stay."""
+    spark.createDataFrame([(datetime.now(timezone.utc), json.dumps(bundle))], "saved_at timestamp, bundle string") \
+        .coalesce(1).write.mode("append").parquet(path)
 
 
-def load_bundle(path: str) -> dict:
-    with open(os.path.join(path, "bundle.json")) as f:
-        return json.load(f)
+def load_bundle(spark: SparkSession, path: str) -> dict:
+    """The newest model saved in the folder ``path``."""
+    return json.loads(spark.read.parquet(path).orderBy(F.desc("saved_at")).first()["bundle"])
 
 
 def score_maps(maps, bundle: dict):
@@ -411,8 +425,49 @@ def score_batch(api: DataFrame, bundle: dict) -> DataFrame:
 
 def batch_scoring(spark, d):
     """Score every instance of the batch requests with the saved linear model of the flagship series."""
-    path = fresh_dir(spark, "bundle")
-    save_bundle(linear_bundle(spark, d), path)
-    out = fresh_dir(spark, "batch-scores")
-    score_batch(read_table(spark, d, "api_requests"), load_bundle(path)).write.parquet(out)
+    path = shared_dir(spark, "bundle")
+    save_bundle(spark, linear_bundle(spark, d), path)
+    out = shared_dir(spark, "batch-scores")
+    score_batch(read_table(spark, d, "api_requests"), load_bundle(spark, path)).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# ---- forecasts and checks of served models ----------------------------------------------------
+
+def newest_inputs(ticks: DataFrame, inputs: list[str]) -> DataFrame:
+    """Per series, the last tick for which every model input is known; it needs no later tick."""
+    table = with_features(clean_ticks(ticks)).dropna(subset=inputs)
+    last = F.max_by(F.struct("tick_id", "timestamp", "price", F.array(*[F.col(c).cast("double") for c in inputs]).alias("features")),
+                    F.struct("timestamp", "tick_id"))
+    return table.groupBy(*KEYS).agg(last.alias("_l")).select(*KEYS, "_l.*")
+
+
+def next_hour_forecast(spark, d):
+    """The next price of every series, forecast from its newest data with its saved best model."""
+    _, inputs, out_dir = latest_training(spark, d)
+    newest = written_copy(newest_inputs(read_table(spark, d, "price_ticks"), inputs), "newest-inputs")
+    scored = score_with_bundles(spark, newest, out_dir, ["timestamp", "price"])
+    return written_copy(scored.where(F.col("prediction").isNotNull()).select(
+        *KEYS, "tick_id", "timestamp", "price", "model_type", F.col("prediction").alias("forecast")), "forecasts")
+
+
+def model_bundle_roundtrip(spark, d):
+    """Test rows scored by each series' best model as it was fitted, and by its bundle loaded from storage."""
+    rows, _, out_dir = latest_training(spark, d)
+    fitted = spark.read.parquet(f"{out_dir}/fitted_predictions")
+    loaded = score_with_bundles(spark, rows.where(F.col("split") == "test"), out_dir, [])
+    return fitted.withColumnRenamed("prediction", "predicted_before").join(
+        loaded.withColumnRenamed("prediction", "predicted_after"), [*KEYS, "model_type", "tick_id"]).select(
+        "tick_id", *KEYS, "model_type", "predicted_before", "predicted_after")
+
+
+def training_serving_skew(spark, d, coin: str = "quorvex", currency: str = "usd"):
+    """Per model input: its training mean and scale, the mean the scoring service receives, and their distance."""
+    ticks = read_table(spark, d, "price_ticks").where((F.col("coin_id") == coin) & (F.col("vs_currency") == currency))
+    served = feature_values(read_table(spark, d, "api_requests")).groupBy("feature").agg(
+        F.count("value").alias("served_count"), F.avg("value").alias("served_mean"))
+    shift = (F.col("served_mean") - F.col("train_mean")) / F.col("train_scale")
+    return scales(written_copy(feature_build(ticks), "features")).join(served, "feature", "left").select(
+        "feature", F.col("mean").alias("train_mean"), F.col("scale").alias("train_scale"),
+        F.coalesce("served_count", F.lit(0)).cast("long").alias("served_count"), "served_mean"
+    ).withColumn("shift", shift).withColumn("skewed", F.abs("shift") > 3)

@@ -2,13 +2,12 @@
 
 Library code never picks a machine-local folder on a cluster: scratch tables and
 streaming checkpoints live under the folder named by ``spark.checkpoint.dir``.
-Only when that setting is absent (a local run) does :func:`scratch_root` make a
-fresh folder of its own and register it.
+Only when that setting is absent on a local master does :func:`shared_root` make
+a fresh folder of its own and register it.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,27 +32,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tickc
     )
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created locally only when unset."""
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tickcast-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
-
-
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared scratch root for one run of one job."""
-    path = os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
-
-
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A new folder name under the shared checkpoint folder, as a URI for Spark's readers and writers.
+def shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session, as a URI or path for Spark's readers and writers.
 
     The scheme of ``spark.checkpoint.dir`` is kept, so the folder may lie in any
     store Spark can reach. Without that setting a local run gets a folder of its
@@ -67,7 +47,13 @@ def shared_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickcast-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+        root = spark.sparkContext.getCheckpointDir() or root
+    return root.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder, for one table or run."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:
@@ -78,6 +64,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in store.listStatus(place)] if store.exists(place) else []
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any store that Spark reaches, is a single file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isFile()
+
+
 def written_copy(df, name: str):
     """Write ``df`` as Parquet to the shared folder and return the reread table.
 
@@ -96,5 +89,5 @@ def cut_lineage(df):
     a scan's summaries) or grow too long; a lost executor then recomputes only
     from the written copy.
     """
-    scratch_root(df.sparkSession)
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -1,13 +1,16 @@
 """Snapshots of raw and feature tables, their manifest, and reads of the newest one.
 
-A snapshot is written data first, manifest row last: readers trust only the
-snapshot ids listed in the manifest, so a job stopped half-way leaves nothing a
-reader would use, and a rerun overwrites the same ``snapshot_id`` partitions
-(dynamic partition overwrite) instead of duplicating them.
+A snapshot is addressed by its id and by a hash of the content it was made from.
+Each attempt to write one has a folder of its own, and only finished attempts
+count: a stopped run leaves nothing that a reader would use, its rerun goes on
+from the finished tables, and a rerun over changed input writes a new version
+beside the old one. No run deletes or rewrites another's files. The manifest row
+comes last and names the version that is current.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,21 +26,28 @@ class SnapshotError(RuntimeError):
     """Raised when a requested snapshot does not exist."""
 
 
-def write_snapshot(df: DataFrame, out_dir: str, snapshot_id: str, fmt: str = "parquet",
-                   by: tuple[str, ...] = ("snapshot_id", "coin_id")) -> str:
-    """Write ``df`` as snapshot ``snapshot_id`` partitioned by snapshot and coin; return the path."""
+def write_snapshot(df: DataFrame, out_dir: str, snapshot_id: str, content: str, fmt: str = "parquet",
+                   by_coin: bool = False) -> DataFrame:
+    """The written snapshot ``snapshot_id`` of ``df``; an earlier run's finished copy of the same ``content`` is reused.
+
+    ``by_coin`` partitions the files by coin, in a column of its own: folder
+    names keep neither empty ids nor the type of ids that look like numbers.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported output format {fmt!r}; use one of {FORMATS}")
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    w = df.withColumn("snapshot_id", F.lit(snapshot_id)).write.mode("overwrite").partitionBy(*by)
-    if fmt == "csv":
-        w = w.option("header", True)
-    w.format(fmt).save(out_dir)
-    return out_dir
-
-
-def content_hash(cols: list[str], dtypes: dict[str, str]):
+    version = f"{out_dir}/snapshot_id={snapshot_id}/content={content}"
+    finished = [a for a in folder_names(spark, version) if "_SUCCESS" in folder_names(spark, f"{version}/{a}")]
+    path = f"{version}/{min(finished, default='attempt=' + uuid.uuid4().hex[:12])}"
+    if not finished:
+        writer = (df.withColumn("coin", F.col("coin_id")) if by_coin else df).write.format(fmt)
+        if by_coin:
+            writer = writer.partitionBy("coin")
+        writer.option("header", True).save(path)
+    return spark.read.schema(df.schema).format(fmt).option("header", True).load(path).select(*df.columns)
+
+
+def content_hash(cols: list[str]):
     """Aggregate: a 64-bit order-independent hash of the multiset of rows.
 
     Each row hashes all its columns with NULL flags (so NULL, NaN and values
@@ -62,17 +72,22 @@ def snapshot_fingerprint(ticks: DataFrame, time_col: str = "extraction_time") ->
     return t.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("coin_id", "vs_currency").alias("series_count"),
         F.min("timestamp").alias("min_timestamp"), F.max("timestamp").alias("max_timestamp"),
-        content_hash(cols, dict(ticks.dtypes)).alias("content_hash"),
+        content_hash(cols).alias("content_hash"),
     )
 
 
-def append_manifest(spark: SparkSession, manifest_dir: str, rows: DataFrame, key: str = "snapshot_id") -> None:
-    """Append manifest rows whose key is not listed yet (so a rerun adds nothing twice)."""
-    new = rows
-    if folder_names(spark, manifest_dir):
-        have = spark.read.parquet(manifest_dir).select(key)
-        new = rows.join(have, key, "left_anti")
-    new.write.mode("append").parquet(manifest_dir)
+def append_manifest(spark: SparkSession, manifest_dir: str, rows: DataFrame, snapshot_id: str, content: str) -> None:
+    """Make ``content`` the current version of a snapshot; adds nothing when it already is."""
+    if folder_names(spark, manifest_dir) and current_version(spark, manifest_dir, snapshot_id) == content:
+        return
+    rows.select("*", F.lit(snapshot_id).alias("snapshot_id"), F.lit(content).alias("content"),
+                F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(manifest_dir)
+
+
+def current_version(spark: SparkSession, manifest_dir: str, snapshot_id: str) -> str | None:
+    """The content hash that the newest manifest row of a snapshot names."""
+    rows = spark.read.parquet(manifest_dir).where(F.col("snapshot_id") == snapshot_id)
+    return rows.agg(F.max_by("content", "recorded_at")).first()[0]
 
 
 def _day_bounds(d: date):
@@ -117,5 +132,5 @@ def head_sample(ticks: DataFrame, n: int = 100, order: tuple[str, str] = ("times
 
 def write_sample_csv(sample: DataFrame, out_dir: str) -> str:
     """Write a small sample as one CSV file with a header row."""
-    sample.coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    sample.coalesce(1).write.option("header", True).csv(out_dir)
     return out_dir

@@ -26,6 +26,10 @@ SCHEMAS: dict[str, T.StructType] = {
         _f("tick_id", _L), _f("coin_id", _S), _f("vs_currency", _S), _f("timestamp", _TS),
         _f("price", _D), _f("market_cap", _D), _f("volume", _D), _f("extraction_time", _TS),
     ]),
+    "feed_ticks": T.StructType([
+        _f("tick_id", _L), _f("coin_id", _S), _f("vs_currency", _S), _f("timestamp", _TS),
+        _f("price", _D), _f("market_cap", _D), _f("volume", _D), _f("extraction_time", _TS),
+    ]),
     "market_payloads": T.StructType([
         _f("payload_id", _L), _f("coin_id", _S), _f("vs_currency", _S), _f("days", _I),
         _f("requested_at", _TS), _f("body", _S),

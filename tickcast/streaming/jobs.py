@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tickcast.functions.columns import MICROS_PER_SECOND
 from tickcast.functions.histogram import bucket_quantile
 from tickcast.operators import drift, telemetry
-from tickcast.session import folder_names, fresh_dir
+from tickcast.session import folder_names, shared_dir
 from tickcast.sources.tables import read_table
 from tickcast.streaming.state import (
     batch_dir, read_batches, read_stream, run_available, use_rocksdb, write_batch,
@@ -39,7 +39,7 @@ HIGH_LATENCY_FOR_S = 120
 
 
 def _folders(spark: SparkSession, name: str, checkpoint: str | None, out: str | None) -> tuple[str, str]:
-    root = None if checkpoint and out else fresh_dir(spark, name)
+    root = None if checkpoint and out else shared_dir(spark, name)
     return checkpoint or os.path.join(root, "checkpoint"), out or os.path.join(root, "out")
 
 
@@ -209,7 +209,8 @@ def stream_scoring(spark: SparkSession, tables_dir: str, checkpoint: str | None
     model is used from the next batch on. Each batch also writes prediction
     telemetry (``out/telemetry``) and the scored requests' features for the
     drift monitor (``out/drift_feed``). When no model folder is given, the
-    ridge model of the flagship series is fitted from the tables and saved.
+    ridge model of the flagship series is taken from the newest training run, or
+    fitted if there is none.
     """
     from tickcast.plans.training import linear_bundle, load_bundle, save_bundle
     from tickcast.plans.training import score_maps
@@ -217,12 +218,12 @@ def stream_scoring(spark: SparkSession, tables_dir: str, checkpoint: str | None
     checkpoint, out = _folders(spark, "stream-scoring", checkpoint, out)
     if model_dir is None:
         model_dir = os.path.join(out, "model")
-        save_bundle(linear_bundle(spark, tables_dir), model_dir)
+        save_bundle(spark, linear_bundle(spark, tables_dir), model_dir)
     requests = scoring_requests(_requests(spark, tables_dir, files_per_trigger))
     scores_root = os.path.join(out, "scores")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        bundle = load_bundle(model_dir)
+        bundle = load_bundle(df.sparkSession, model_dir)
         df = df.select("request_id", "ts", "instance", "endpoint", "status_code", "features").persist()
         try:
             scored = df.select("request_id", "ts", "instance", score_maps(F.col("features"), bundle).alias("prediction"),
@@ -325,3 +326,27 @@ def stream_drift_monitor(spark: SparkSession, tables_dir: str, checkpoint: str |
     st = spark.read.schema(STATE_SCHEMA).parquet(batch_dir(state_root, max(ids)))
     return st.select("feature", "total_count", "ood_count", (F.col("ood_count") / F.col("total_count")).alias("ood_ratio"),
                      "mean", F.sqrt("var").alias("std"), "last_value")
+
+
+# ---- price history ----------------------------------------------------------------------------
+
+def newest_fetch(ticks: DataFrame) -> DataFrame:
+    """Per series and time, the whole row that was fetched last; the higher ``tick_id`` on a tie."""
+    point = ["coin_id", "vs_currency", "timestamp"]
+    row = F.struct(*[F.col(c) for c in ticks.columns])
+    return ticks.groupBy(*point).agg(F.max_by(row, F.struct("extraction_time", "tick_id")).alias("_r")).select("_r.*")
+
+
+def stream_price_history(spark: SparkSession, tables_dir: str, checkpoint: str | None = None, out: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """One current price per series and time from ticks that land on a stream, later fetches replacing earlier ones.
+
+    Each micro-batch adds its own newest fetches to the written history, and a
+    read picks the newest among them. So a revision costs what its batch holds,
+    it may come any time later, and no state has to be kept for it.
+    """
+    checkpoint, out = _folders(spark, "stream-price-history", checkpoint, out)
+    ticks = read_stream(spark, tables_dir, "price_ticks", files_per_trigger)
+    history = os.path.join(out, "history")
+    run_available(_start(ticks, lambda df, batch_id: write_batch(newest_fetch(df), history, batch_id), checkpoint))
+    return newest_fetch(read_batches(spark, history, ticks.schema))

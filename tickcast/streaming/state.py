@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickcast.session import folder_names
+from tickcast.session import folder_names, is_file
 from tickcast.sources.tables import SCHEMAS, table_path
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +30,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigg
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
     path = table_path(tables_dir, name)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return r.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return r.parquet(path)
 
