@@ -145,3 +145,24 @@ def test_stream_drift_monitor_in_time_order_continues_state(spark, landing):
     flags = to_pandas(spark.read.parquet(os.path.join(run, "out", "flags")).drop("batch_id"))
     want_flags = to_pandas(jobs.drift_flag(spark, dst))
     assert_same(flags[list(want_flags.columns)], want_flags, ["request_id"])
+
+
+def test_stream_price_history_keeps_the_newest_fetch_in_folders_named_by_uri(spark, landing):
+    src, dst, run = landing
+    pieces = _cut(src, dst, "price_ticks")
+    got = _two_runs(f"file:{run}", dst, "price_ticks", pieces, lambda c, o: streams.stream_price_history(
+        spark, f"file:{dst}", checkpoint=c, out=o, files_per_trigger=1))
+    point = ["coin_id", "vs_currency", "timestamp"]
+    ticks = pq.read_table(table_path(src, "price_ticks")).to_pandas()
+    want = ticks.sort_values(["extraction_time", "tick_id"]).drop_duplicates(point, keep="last")
+    assert_same(to_pandas(got), want, point)
+
+
+def test_stream_counts_in_folders_named_by_uri(spark, landing):
+    src, dst, run = landing
+    pieces = _cut(src, dst, "api_requests")
+    _two_runs(f"file:{run}", dst, "api_requests", pieces, lambda c, o: streams.stream_request_counts(
+        spark, f"file:{dst}", checkpoint=c, out=o, files_per_trigger=1))
+    plain = streams.stream_request_counts(spark, dst)
+    again = streams.stream_request_counts(spark, f"file:{dst}", checkpoint=f"file:{run}/checkpoint", out=f"file:{run}/out")
+    assert plain.count() and not plain.exceptAll(again).count() and not again.exceptAll(plain).count()

@@ -168,7 +168,9 @@ def asset_info_decode(spark, d):
 
 
 def alert_webhook_history(spark, d):
-    return payloads.alert_webhook_history(_t(spark, d, "alert_payloads"))
+    """The latest notifications, read from the alert log that they are appended to under the shared folder."""
+    log = written_copy(payloads.alert_notifications(_t(spark, d, "alert_payloads")), "alert-log")
+    return payloads.alert_webhook_history(log)
 
 
 # quality and profiles of price ticks

@@ -20,6 +20,7 @@ from tickcast.operators import training as T
 from tickcast.operators.drift import feature_values
 from tickcast.operators.features import clean_ticks, feature_build, input_columns, with_features
 from tickcast.operators.trees import fit_trees, score_trees
+from tickcast.plans.daily import summary_as_run
 from tickcast.session import folder_names, shared_dir, shared_root, written_copy
 from tickcast.sources.snapshots import content_hash
 from tickcast.sources.tables import read_table, table_path
@@ -303,7 +304,7 @@ def score_with_bundles(spark: SparkSession, rows: DataFrame, out_dir: str, keep:
 
 
 def holdout_evaluation(spark, d):
-    """Holdout error, spread and direction metrics of each series' saved best model."""
+    """Holdout error, spread and direction metrics of each series' saved best model, also appended to its run history."""
     rows, inputs, out_dir = latest_training(spark, d)
     s = score_with_bundles(spark, rows.where(F.col("split") == "test"), out_dir, ["timestamp", "label"])
     e = s.select(*KEYS, "model_type", "tick_id", "timestamp", F.col("label").alias("y"), F.col("prediction").alias("yhat"),
@@ -311,8 +312,11 @@ def holdout_evaluation(spark, d):
     g = [*KEYS, "model_type"]
     m = M.finish_metrics(e.groupBy(*g).agg(*M.error_aggs(), F.percentile(F.abs("e"), 0.5).alias("median_error")))
     da = M.directional_accuracy(e, g, ("timestamp", "tick_id"), "timestamp")
-    return m.join(da, g).select(*g, F.col("n").alias("n_test"), "rmse", "mae", "r2", "mape", "mean_error", "std_error",
-                                "max_error", "median_error", "directional_accuracy")
+    result = written_copy(m.join(da, g).select(
+        *g, F.col("n").alias("n_test"), "rmse", "mae", "r2", "mape", "mean_error", "std_error", "max_error", "median_error",
+        "directional_accuracy"), "evaluation")
+    summary_as_run(result, datetime.now(timezone.utc), "evaluation", "evaluation").write.mode("append").parquet(f"{out_dir}/runs")
+    return result
 
 
 def feature_importance(spark, d, top: int = 10):
