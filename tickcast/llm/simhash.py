@@ -160,11 +160,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """One document of each group, the one with the smallest id; its columns are unchanged.
+    """One row of each group of near-duplicates, the one with the smallest id; its columns are unchanged.
 
-    Of rows that repeat that id one stays. Documents without an id all stay.
+    A row is known by its id and a hash of its text, so an id that stands for
+    several texts, or none, keeps each text that is no copy. Rows without an id
+    are linked like all others and stay only where no row of their group has one.
+    Of rows that repeat the chosen id and text one stays.
     """
-    # Only ids of documents that go are looked up, which are far fewer than all.
-    gone = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.select(*docs.columns)
+    row = lambda: F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.md5("text").alias("digest"))
+    prints = written_copy(fingerprints(docs.select(row().alias("doc_id"), "text"), shingle).withColumnRenamed("doc_id", "row"), "fingerprints")
+    distinct = written_copy(prints.groupBy("bits").agg(F.min("row").alias("row"), F.first("bits").alias("node")), "distinct-fingerprints")
+    groups = components(links(distinct, radius, distinct.count()))
+    chosen = distinct.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("row").alias("row"))
+    # Only rows that go or are repeated are looked up, which are far fewer than all.
+    counted = prints.groupBy("row").count().join(chosen.select("row", F.lit(True).alias("stays")), "row", "left")
+    marked = written_copy(counted.where("stays is null or count > 1").select(F.col("row").alias("marked"), F.coalesce("stays", F.lit(False)).alias("stays")), "marked-rows")
+    kept = docs.join(marked.select("marked"), row() == F.col("marked"), "left_anti")
+    repeated = marked.where("stays").select("marked")
+    if not repeated.isEmpty():
+        kept = kept.unionAll(docs.join(repeated, row() == F.col("marked"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*[f"`{c}`" for c in docs.columns])
