@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents with their places in training sequences."""
-    pieces = packing.token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), end_id=2)
-    return packing.pack(pieces, docs.count())
+    pieces = written_copy(packing.token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), end_id=2), "pieces")
+    return packing.pack(pieces, pieces.count())
 
 
 STAGES = [

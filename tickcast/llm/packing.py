@@ -100,11 +100,12 @@ def pack(pieces: DataFrame, n_pieces: int, tokens: int = SEQUENCE_TOKENS, docume
 
     ``pieces`` has doc_id, piece and length, and ``n_pieces`` is about how many
     there are. Without limits of their own, ``documents`` and ``attention`` allow
-    whatever the tokens allow.
+    whatever the tokens allow. Pieces are dealt to groups by their place in the
+    table, so that equal or missing ids don't meet in one group.
     """
     capacities = (tokens, documents or tokens, attention or tokens * tokens)
     groups = max(1, ceil(n_pieces / GROUP_PIECES))
-    rows = pieces.drop("sequence_id", "offset", "pack_group").withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    rows = pieces.drop("sequence_id", "offset", "pack_group").withColumn("pack_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
     def place(group: pa.Table) -> pa.Table:
         # Only lengths and keys are put in order; the ids stay in the buffers they came in.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickcast.llm import embedding_dedup, line_dedup, mixing, packing, perspectives, pseudonyms, quality, simhash, suffix_dedup, token_files
 from tickcast.llm.tables import corpus_table
 from tickcast.llm.tokens import tokenizer_path
-from tickcast.session import shared_dir
+from tickcast.session import shared_dir, written_copy
 
 
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 1,024."""
     docs = corpus_table(spark, tables_dir, "documents")
     pieces = packing.token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), end_id=2)
-    digest = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(digest, docs.count())
+    digest = written_copy(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(digest, digest.count())
 
 
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
