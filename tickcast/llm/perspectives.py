@@ -5,36 +5,82 @@ is the assistant and all others are users under their own names. Masks mark the
 characters to train on: what the assistant says, and the mark that ends its turn.
 System messages belong to nobody and are rendered as such in every view.
 
-Very long conversations are cut into parts of ``PART_TURNS`` turn numbers, each
-with its own views, so that no text or task grows with a conversation.
+Conversations of more than ``PART_MESSAGES`` messages are cut into parts of that
+many, each with its own views, so that no text or task grows with a conversation.
+A part after the first starts with the last ``CONTEXT_MESSAGES`` messages before
+it, which are never trained on. A participant gets a view of each part in which
+they speak; the others hold nothing to train them on.
 
-Defined results for odd rows: a turn without a number goes to the end of the
-first part; a NULL text is an empty message; a NULL speaker is called "unknown";
-repeated rows are repeated messages; a part without any speaker but the system
-gives no text; an empty table gives an empty one. Other columns are not read.
+Defined results for odd rows: turns without a number come last; messages with
+equal turn numbers are in order of their speakers; a NULL text is an empty
+message; a NULL speaker is called "unknown"; repeated rows are repeated messages;
+a part without any speaker but the system gives no text; an empty table gives an
+empty one. Other columns are not read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PART_TURNS = 512
+from tickcast.session import written_copy
+
+PART_MESSAGES = 512
+CONTEXT_MESSAGES = 16
 SYSTEM = "system"
 END = "<|end|>\n"
 
 
+def numbered(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``number``, their place in their conversation from 0 on.
+
+    All messages are sorted together, so a conversation may spread over many
+    tasks; the counts of the tasks before give the number at which each starts.
+    """
+    # Equal messages are told apart by their place in the table, or they would all sort into one task.
+    keys = ["conv_id", "unnumbered", "turn", "speaker", "digest", "row"]
+    rows = messages.withColumn("digest", F.xxhash64("content")).withColumn("row", F.monotonically_increasing_id())
+    # The identifier counts up within each sorted task, whose own number is in the upper bits.
+    ordered = written_copy(rows.orderBy(*keys).withColumn("at", F.monotonically_increasing_id()), "ordered-messages")
+    ordered = ordered.withColumn("task", F.shiftright("at", 33))
+    runs = ordered.groupBy("conv_id", "task").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("conv_id").orderBy("task")) - F.col("n")
+    runs = runs.select("conv_id", "task", (before - F.col("first")).alias("shift"))
+    return ordered.alias("m").join(runs.alias("r"), F.col("m.conv_id").eqNullSafe(F.col("r.conv_id")) & (F.col("m.task") == F.col("r.task"))).select(
+        *[f"m.{c}" for c in messages.columns], (F.col("m.at") + F.col("r.shift")).alias("number"))
+
+
+def in_parts(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``part``, ``number`` and ``context``; those that a later part starts with come twice."""
+    sizes = messages.groupBy("conv_id").count().where(F.col("count") > PART_MESSAGES)
+    long = written_copy(sizes.select(F.col("conv_id").alias("long_id")), "long-conversations")
+    whole = lambda rows: rows.select("*", F.lit(0).cast("long").alias("part"), F.lit(0).cast("long").alias("number"), F.lit(False).alias("context"))
+    if long.isEmpty():
+        return whole(messages)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    part = F.floor(F.col("number") / PART_MESSAGES)
+    own = F.struct(part.alias("part"), F.lit(False).alias("context"))
+    later = F.transform(
+        F.sequence(part + 1, F.floor((F.col("number") + CONTEXT_MESSAGES) / PART_MESSAGES)), lambda p: F.struct(p.alias("part"), F.lit(True).alias("context")))
+    places = F.when((F.col("number") + CONTEXT_MESSAGES) >= (part + 1) * PART_MESSAGES, F.concat(F.array(own), later)).otherwise(F.array(own))
+    cut = numbered(messages.join(long, is_long, "left_semi")).withColumn("place", F.explode(places))
+    return whole(messages.join(long, is_long, "left_anti")).unionByName(
+        cut.select(*messages.columns, "place.part", "number", "place.context"))
+
+
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text") -> DataFrame:
-    """(conv_id, part, participant, text, masks, n_turns); ``masks`` are (start, length) in characters of ``text``."""
+    """(conv_id, part, participant, text, masks, n_turns); ``masks`` are (start, length) in characters of ``text``.
+
+    ``n_turns`` counts the messages of the part without those it starts with as context.
+    """
     # Marks inside a message would end it early, so their opening is taken apart.
     content = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |"))
-    message = F.struct(
-        F.col(turn).isNull().alias("unnumbered"), F.col(turn).alias("turn"),
+    messages = turns.select(
+        F.col(conversation).alias("conv_id"), F.col(turn).isNull().alias("unnumbered"), F.col(turn).alias("turn"),
         F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"), content.alias("content"))
-    parts = turns.groupBy(
-        F.col(conversation).alias("conv_id"), F.floor(F.coalesce(F.col(turn), F.lit(0)) / PART_TURNS).alias("part")
-    ).agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    speakers = F.array_distinct(F.filter(F.transform("messages", lambda m: m["speaker"]), lambda s: s != SYSTEM))
+    message = F.struct("number", "unnumbered", "turn", "speaker", "content", "context")
+    parts = in_parts(messages).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    speakers = F.array_distinct(F.transform(F.filter("messages", lambda m: ~m["context"] & (m["speaker"] != SYSTEM)), lambda m: m["speaker"]))
     views = parts.withColumn("participant", F.explode(speakers))
 
     def head(m: Column) -> Column:
@@ -46,7 +92,7 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     def add(state: Column, m: Column) -> Column:
         head_length, body = F.length(head(m)), F.length(m["content"]) + len(END)
         span = F.struct((state["at"] + head_length).alias("start"), body.alias("length"))
-        spans = F.when(m["speaker"] == F.col("participant"), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        spans = F.when(~m["context"] & (m["speaker"] == F.col("participant")), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct((state["at"] + head_length + body).alias("at"), spans.alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
@@ -54,5 +100,5 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         "conv_id", "part", "participant",
         F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(END))), "").alias("text"),
         F.aggregate("messages", start, add, lambda s: s["spans"]).alias("masks"),
-        F.size("messages").alias("n_turns"),
+        F.size(F.filter("messages", lambda m: ~m["context"])).alias("n_turns"),
     )
