@@ -5,7 +5,8 @@ check digit, an address by its bytes, a date by the calendar), and then permuted
 with a key within their own format by a Feistel network: a card number becomes
 another valid card number, a date another date. The permutation is one-to-one, so
 equal values stay equal in all documents and different ones stay different. What
-looks alike but isn't valid stays as it is. Mail addresses and long hexadecimal
+looks alike but isn't valid stays as it is. A date with slashes is read as day and
+month, or as month and day where only that is a date, and keeps its order. Mail addresses and long hexadecimal
 secrets have no such format; a keyed hash takes their place.
 
 Everything runs as Spark expressions. Texts without a digit or an at sign skip
@@ -17,12 +18,15 @@ of 0; repeated rows get the same pseudonyms; an empty table gives an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 4
 #: 400 years of the Gregorian calendar have 189 x 773 days.
 FIRST_DAY, DAY_HIGH, DAY_LOW = "1800-01-01", 189, 773
+LATE_STEPS = 64
 
 FORMS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -87,6 +91,32 @@ def in_form(value: Column, digits: Column) -> Column:
         (s["at"] + is_digit(c).cast("int")).alias("at")), lambda s: s["text"])
 
 
+def calendar_day(number: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
+
+
+def permuted_day(day: Column, key: str) -> Column:
+    """Another day, both as numbers from the first day on."""
+    pair = permuted(F.floor(day / DAY_LOW), day % DAY_LOW, DAY_HIGH, DAY_LOW, key, "date")
+    return F.transform(F.array(pair), lambda p: p["h"] * DAY_LOW + p["l"])[0]
+
+
+def permuted_late_day(day: Column, key: str) -> Column:
+    """For a day after the 12th of its month another such day.
+
+    The permutation is repeated until it meets one, which keeps it one-to-one. A
+    step misses with a chance of 0.4, so all ``LATE_STEPS`` never do in practice.
+    """
+    return F.aggregate(F.sequence(F.lit(1), F.lit(LATE_STEPS)), day.cast("long"), lambda at, k: F.when(
+        (k == 1) | (F.dayofmonth(calendar_day(at)) <= 12), permuted_day(at, key)).otherwise(at))
+
+
+def moved_date(value: Column, form: str, move: Callable[[Column], Column]) -> Column:
+    """The date that ``move`` makes of a date in this form, or NULL if it isn't one."""
+    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    return F.transform(F.array(day), lambda d: F.when(d.between(0, DAY_HIGH * DAY_LOW - 1), F.date_format(calendar_day(move(d)), form)))[0]
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, or NULL if it isn't valid personal data."""
     once = lambda x, f: F.transform(F.array(x), f)[0]  # computes x once for an expression that uses it often
@@ -109,11 +139,8 @@ def pseudonym(value: Column, key: str) -> Column:
         F.substr(digits, F.lit(1), n_fixed), permuted_digits(F.substr(digits, n_fixed + 1), key, "phone"))))
     dates = F.lit(None).cast("string")
     for shape, form in ((r"\d{4}-", "yyyy-MM-dd"), (r"\d{2}/", "dd/MM/yyyy"), (r"\d{2}\.", "dd.MM.yyyy")):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        moved = once(day, lambda d: F.when(d.between(0, DAY_HIGH * DAY_LOW - 1), once(
-            permuted(F.floor(d / DAY_LOW), d % DAY_LOW, DAY_HIGH, DAY_LOW, key, "date"),
-            lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["h"] * DAY_LOW + p["l"]).cast("int")), form))))
-        dates = F.when(value.rlike(rf"\A{shape}"), moved).otherwise(dates)
+        dates = F.when(value.rlike(rf"\A{shape}"), moved_date(value, form, lambda d: permuted_day(d, key))).otherwise(dates)
+    dates = F.coalesce(dates, F.when(value.rlike(r"\A\d{2}/"), moved_date(value, "MM/dd/yyyy", lambda d: permuted_late_day(d, key))))
     hashed = lambda label, x: F.sha2(F.concat_ws("|", F.lit(key), F.lit(label), x), 512)
     secret = F.substr(F.repeat(hashed("secret", F.lower(value)), F.ceil(F.length(value) / 128).cast("int")), F.lit(1), F.length(value))
     return (
