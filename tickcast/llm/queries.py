@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.llm import embedding_dedup, line_dedup, mixing, packing, perspectives, pseudonyms, quality, simhash, suffix_dedup, token_files
+from tickcast.llm import embedding_dedup, line_dedup, mixing, packing, perspectives, pseudonyms, quality, quality_classifier, simhash, suffix_dedup, token_files
 from tickcast.llm.tables import corpus_table
 from tickcast.llm.tokens import tokenizer_path
 from tickcast.session import shared_dir, written_copy
@@ -77,3 +77,12 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"), "failed_rules")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learnt quality score of every document; a fifth of the labels, by their ids, is held out to judge it."""
+    docs, labels = (corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality_classifier.fit(docs, labels.where(~held_out))
+    scored = quality_classifier.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
