@@ -10,18 +10,17 @@ from tickcast.llm import perspectives
 
 
 @pytest.mark.parametrize("turn", [lambda i: i, lambda i: None, lambda i: 3, lambda i: 1000 * i])
-def test_parts_follow_the_number_of_messages(spark, monkeypatch, turn):
+def test_parts_are_the_whole_dialogue(spark, monkeypatch, turn):
     monkeypatch.setattr(perspectives, "PART_MESSAGES", 10)
-    monkeypatch.setattr(perspectives, "CONTEXT_MESSAGES", 3)
-    rows = [(c, turn(i), "ann" if i % 2 else "bob", f"m{i}") for c in (1, None) for i in range(40)] + [(2, 900, "ann", "short"), (2, 5000, "bob", "too")]
+    speaker = lambda i: "eve" if i == 0 else "ann" if i % 2 else "bob"
+    rows = [(c, turn(i), speaker(i), f"m{i}") for c in (1, None) for i in range(40)] + [(2, 900, "ann", "short"), (2, 5000, "bob", "too")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
     found = perspectives.perspectives(turns).collect()
     assert {(r.part, r.n_turns) for r in found if r.conv_id == 2} == {(0, 2)}
     for c in (1, None):
-        views = [r for r in found if r.conv_id == c]
-        assert {(r.part, r.n_turns) for r in views} == {(p, 10) for p in range(4)}
-        trained = [r.text[m["start"] : m["start"] + m["length"]] for r in views for m in r.masks]
-        assert sorted(trained) == sorted(f"m{i}<|end|>\n" for i in range(40))
-        said = {r.part: re.findall(r"m\d+", r.text) for r in views}
-        assert [len(said[p]) for p in range(4)] == [10, 13, 13, 13]
-        assert all(said[p][:3] == said[p - 1][-3:] for p in (1, 2, 3))
+        for participant in ("ann", "bob", "eve"):
+            views = sorted((r for r in found if r.conv_id == c and r.participant == participant), key=lambda r: r.part)
+            assert [(r.part, r.n_turns) for r in views] == [(p, 10) for p in range(4)]
+            assert sorted(re.findall(r"m\d+", "".join(r.text for r in views))) == sorted(f"m{i}" for i in range(40))
+            trained = [r.text[m["start"] : m["start"] + m["length"]] for r in views for m in r.masks]
+            assert sorted(trained) == sorted(f"m{i}<|end|>\n" for i in range(40) if speaker(i) == participant)

@@ -55,6 +55,14 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(sure).select("line", "first_doc").unionAll(exact.select("line", "first_doc"))
 
 
+def without_shared_lines(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
+    """``docs`` without boilerplate lines; ``n_chars``, where there is one, follows the shorter text."""
+    held = docs.select("doc_id", "text", F.col(site).alias("site"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    stripped = drop_shared_lines(held, min_sites, "site")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return stripped.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
+
+
 def drop_shared_lines(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
     """``docs`` without boilerplate lines, and ``n_removed_lines`` with how many each document lost."""
     docs = docs.drop("n_removed_lines")

@@ -10,8 +10,8 @@ sorted or summed in one task, and the texts are never shuffled: each document is
 compared with its source's cut where it is read.
 
 Defined results for odd rows: a NULL text has size 0; documents without a source
-form a source of their own; repeated rows share their key and are taken
-together; a source without words gets the target 0; an empty table gives none.
+form a source of their own; rows that repeat or lack an id have keys of their own
+by their texts, and only rows equal in both are taken together; a source without words gets the target 0; an empty table gives none.
 Only ``doc_id``, ``text`` and ``source`` are read, other columns pass through.
 """
 
@@ -35,7 +35,7 @@ def word_count(text: Column) -> Column:
 
 def random_key(seed: int) -> Column:
     """A document's place in its source's random order, the same in every run."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(KEY_SPAN))
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), F.lit(KEY_SPAN))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -124,6 +124,5 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with its columns unchanged."""
-    names = docs.columns
-    return mix(docs, seed).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *[f"`{c}`" for c in names])
+    held = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return mix(held, seed).where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

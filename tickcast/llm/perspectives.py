@@ -6,15 +6,15 @@ characters to train on: what the assistant says, and the mark that ends its turn
 System messages belong to nobody and are rendered as such in every view.
 
 Conversations of more than ``PART_MESSAGES`` messages are cut into parts of that
-many, each with its own views, so that no text or task grows with a conversation.
-A part after the first starts with the last ``CONTEXT_MESSAGES`` messages before
-it, which are never trained on. A participant gets a view of each part in which
-they speak; the others hold nothing to train them on.
+many, so that no text or task grows with a conversation. Every participant gets a
+view of every part, also of those in which they are silent: a participant's parts,
+joined in order, are the whole dialogue. ``<|`` and ``|>`` inside messages and names
+are taken apart by a space, so that only the marks added here are marks.
 
 Defined results for odd rows: turns without a number come last; messages with
 equal turn numbers are in order of their speakers; a NULL text is an empty
 message; a NULL speaker is called "unknown"; repeated rows are repeated messages;
-a part without any speaker but the system gives no text; an empty table gives an
+a conversation without any speaker but the system gives no text; an empty table gives an
 empty one. Other columns are not read.
 """
 
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tickcast.session import written_copy
 
 PART_MESSAGES = 512
-CONTEXT_MESSAGES = 16
 SYSTEM = "system"
 END = "<|end|>\n"
 
@@ -51,37 +50,34 @@ def numbered(messages: DataFrame) -> DataFrame:
 
 
 def in_parts(messages: DataFrame) -> DataFrame:
-    """``messages`` with ``part``, ``number`` and ``context``; those that a later part starts with come twice."""
+    """``messages`` with ``part`` and ``number``; rows without a number name the speakers of a long conversation in each part."""
     sizes = messages.groupBy("conv_id").count().where(F.col("count") > PART_MESSAGES)
     long = written_copy(sizes.select(F.col("conv_id").alias("long_id")), "long-conversations")
-    whole = lambda rows: rows.select("*", F.lit(0).cast("long").alias("part"), F.lit(0).cast("long").alias("number"), F.lit(False).alias("context"))
+    whole = lambda rows: rows.select("*", F.lit(0).cast("long").alias("part"), F.lit(0).cast("long").alias("number"))
     if long.isEmpty():
         return whole(messages)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    part = F.floor(F.col("number") / PART_MESSAGES)
-    own = F.struct(part.alias("part"), F.lit(False).alias("context"))
-    later = F.transform(
-        F.sequence(part + 1, F.floor((F.col("number") + CONTEXT_MESSAGES) / PART_MESSAGES)), lambda p: F.struct(p.alias("part"), F.lit(True).alias("context")))
-    places = F.when((F.col("number") + CONTEXT_MESSAGES) >= (part + 1) * PART_MESSAGES, F.concat(F.array(own), later)).otherwise(F.array(own))
-    cut = numbered(messages.join(long, is_long, "left_semi")).withColumn("place", F.explode(places))
-    return whole(messages.join(long, is_long, "left_anti")).unionByName(
-        cut.select(*messages.columns, "place.part", "number", "place.context"))
+    cut = written_copy(numbered(messages.join(long, is_long, "left_semi")), "numbered-messages")
+    cut = cut.withColumn("part", F.floor(F.col("number") / PART_MESSAGES))
+    # One message of each speaker stands for them in the parts where they are silent.
+    speakers = cut.where(F.col("speaker") != SYSTEM).groupBy("conv_id", "speaker").agg(F.max("part").alias("last"))
+    last = cut.groupBy("conv_id").agg(F.max("part").alias("parts"))
+    present = speakers.alias("s").join(last.alias("l"), F.col("s.conv_id").eqNullSafe(F.col("l.conv_id"))).select(
+        "s.conv_id", "s.speaker", F.explode(F.sequence(F.lit(0).cast("long"), "l.parts")).alias("part"))
+    return whole(messages.join(long, is_long, "left_anti")).unionByName(cut).unionByName(present, allowMissingColumns=True)
 
 
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text") -> DataFrame:
-    """(conv_id, part, participant, text, masks, n_turns); ``masks`` are (start, length) in characters of ``text``.
-
-    ``n_turns`` counts the messages of the part without those it starts with as context.
-    """
+    """(conv_id, part, participant, text, masks, n_turns); ``masks`` are (start, length) in characters of ``text``."""
     # Marks inside a message would end it early, so their opening is taken apart.
     content = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |"))
     messages = turns.select(
         F.col(conversation).alias("conv_id"), F.col(turn).isNull().alias("unnumbered"), F.col(turn).alias("turn"),
         F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"), content.alias("content"))
-    message = F.struct("number", "unnumbered", "turn", "speaker", "content", "context")
-    parts = in_parts(messages).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    speakers = F.array_distinct(F.transform(F.filter("messages", lambda m: ~m["context"] & (m["speaker"] != SYSTEM)), lambda m: m["speaker"]))
-    views = parts.withColumn("participant", F.explode(speakers))
+    message = F.when(F.col("number").isNotNull(), F.struct("number", "unnumbered", "turn", "speaker", "content"))
+    parts = in_parts(messages).groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(message)).alias("messages"), F.collect_set(F.when(F.col("speaker") != SYSTEM, F.col("speaker"))).alias("speakers"))
+    views = parts.withColumn("participant", F.explode("speakers"))
 
     def head(m: Column) -> Column:
         name = F.replace(m["speaker"], F.lit("|>"), F.lit("| >"))
@@ -92,7 +88,7 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     def add(state: Column, m: Column) -> Column:
         head_length, body = F.length(head(m)), F.length(m["content"]) + len(END)
         span = F.struct((state["at"] + head_length).alias("start"), body.alias("length"))
-        spans = F.when(~m["context"] & (m["speaker"] == F.col("participant")), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        spans = F.when(m["speaker"] == F.col("participant"), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct((state["at"] + head_length + body).alias("at"), spans.alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
@@ -100,5 +96,5 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         "conv_id", "part", "participant",
         F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(END))), "").alias("text"),
         F.aggregate("messages", start, add, lambda s: s["spans"]).alias("masks"),
-        F.size(F.filter("messages", lambda m: ~m["context"])).alias("n_turns"),
+        F.size("messages").alias("n_turns"),
     )

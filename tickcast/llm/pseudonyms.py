@@ -152,16 +152,16 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``n_pseudonyms`` with how many there are."""
-    docs = docs.drop("n_pseudonyms")
-    names = docs.columns
+    names = [c for c in docs.columns if c != "n_pseudonyms"]
     searched = F.col("text").rlike("[0-9@]")
     found = F.when(searched, F.regexp_extract_all("text", F.lit(ANY_FORM), 0))
-    prepared = docs.select("*", F.struct(found.alias("values"), F.when(searched, F.split("text", ANY_FORM, -1)).alias("between")).alias("found_"))
-    prepared = prepared.withColumn("new_", F.transform("found_.values", lambda v: pseudonym(v, key)))
-    woven = F.concat(F.col("found_.between")[0], F.array_join(F.transform(
-        "new_", lambda v, i: F.concat(F.coalesce(v, F.col("found_.values")[i]), F.col("found_.between")[i + 1])), ""))
-    text = F.when(F.size("found_.values") > 0, woven).otherwise(F.col("text"))
+    prepared = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"), found.alias("values"), F.when(searched, F.split("text", ANY_FORM, -1)).alias("between"))
+    prepared = prepared.withColumn("new", F.transform("values", lambda v: pseudonym(v, key)))
+    woven = F.concat(F.col("between")[0], F.array_join(F.transform(
+        "new", lambda v, i: F.concat(F.coalesce(v, F.col("values")[i]), F.col("between")[i + 1])), ""))
+    text = F.when(F.size("values") > 0, woven).otherwise(F.col("document.text"))
     return prepared.select(
-        *[(text if c == "text" else F.col(f"`{c}`")).alias(c) for c in names],
-        F.coalesce(F.size(F.filter("new_", lambda v: v.isNotNull())), F.lit(0)).alias("n_pseudonyms").cast("long").alias("n_pseudonyms"),
+        *[(text if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in names],
+        F.coalesce(F.size(F.filter("new", lambda v: v.isNotNull())), F.lit(0)).cast("long").alias("n_pseudonyms"),
     )

@@ -6,6 +6,8 @@ whole table, with the parameters used in production.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     found = suffix_dedup.drop_repeated_passages(corpus_table(spark, tables_dir, "documents"), length=400)
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +70,8 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with format-preserving pseudonyms in place of personal data."""
-    key = spark.conf.get("spark.tickcast.pseudonymKey", "tickcast")
+    # Who knows the key can undo the pseudonyms: without one of the user's, each run makes a secret one.
+    key = spark.conf.get("spark.tickcast.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymize(corpus_table(spark, tables_dir, "documents"), key).select("doc_id", "text", "n_pseudonyms")
 
 

@@ -175,8 +175,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     # Only rows that go or are repeated are looked up, which are far fewer than all.
     counted = prints.groupBy("row").count().join(chosen.select("row", F.lit(True).alias("stays")), "row", "left")
     marked = written_copy(counted.where("stays is null or count > 1").select(F.col("row").alias("marked"), F.coalesce("stays", F.lit(False)).alias("stays")), "marked-rows")
-    kept = docs.join(marked.select("marked"), row() == F.col("marked"), "left_anti")
+    held = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    kept = held.join(marked.select("marked"), row() == F.col("marked"), "left_anti")
     repeated = marked.where("stays").select("marked")
     if not repeated.isEmpty():
-        kept = kept.unionAll(docs.join(repeated, row() == F.col("marked"), "left_semi").dropDuplicates(["doc_id", "text"]))
-    return kept.select(*[f"`{c}`" for c in docs.columns])
+        kept = kept.unionAll(held.join(repeated, row() == F.col("marked"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select("document.*")

@@ -8,12 +8,15 @@ where the split patterns of these tokenizers always cut; texts with other white
 space around their spaces are cut by a pattern that says just that. A new word
 falls into parts where letters end and where a single line break ends, so that
 the many forms of a word with signs and line breaks around it are encoded once.
+Parts that are plain Latin words, nearly all, go straight to the tokenizer's merges;
+they need nothing of what it does before but lower case and its alphabet of bytes.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
@@ -22,12 +25,14 @@ import numpy as np
 
 #: Characters handled at once and words remembered; both bound a worker's memory.
 BATCH_CHARS = 500_000
-TABLE_WORDS = 500_000
+TABLE_WORDS = 300_000
 #: Words that stay when the table is full: those met first, which are the frequent ones.
-LASTING_WORDS = 250_000
+LASTING_WORDS = 150_000
 
 _CUTS = re.compile(r"(?<=\S)(?= \S)")
 _PARTS = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~\n])|(?<=\S\n)(?=\S)")
+_LATIN = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()) + "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+_PLAIN = re.compile(f" ?[{_LATIN}]+").fullmatch
 _RARE_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -46,11 +51,19 @@ class WordTable(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merge = self.tokenizer.model.tokenize
+        self.alphabet = str.maketrans({c: self._prepared(c) for c in _LATIN} | {" ": self._prepared(" a")[:-1]})
         self.new: list[str] = []
         self.parts: dict[str, bytes] = {}
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _prepared(self, text: str) -> str:
+        """A text of one word as the tokenizer's merges get it."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
     def forget(self) -> None:
         """Drops the words and parts met last."""
         self.parts = dict(islice(self.parts.items(), LASTING_WORDS))
@@ -78,7 +91,11 @@ class WordTable(dict):
     def learn(self) -> None:
         """Encodes the words met since the last call."""
         words = [_PARTS.split(word) for word in self.new]
-        unknown = list({part for parts in words for part in parts if part not in self.parts})
+        unknown = {part for parts in words for part in parts if part not in self.parts}
+        plain = list(filter(_PLAIN, unknown))
+        for part in plain:
+            self.parts[part] = array("I", [token.id for token in self.merge(part.translate(self.alphabet))]).tobytes()
+        unknown = list(unknown.difference(plain))
         for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
             self.parts[part] = np.array(found.ids, np.uint32).tobytes()
         known = self.parts.__getitem__
