@@ -9,7 +9,6 @@ with the columns they came with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickcast.llm import line_dedup, mixing, packing, quality, simhash
 from tickcast.llm.tokens import tokenizer_path
@@ -22,9 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes lines that many sources share; ``n_chars`` follows the shorter text."""
-    stripped = line_dedup.drop_shared_lines(docs).select(*docs.columns)
-    return stripped.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else stripped
+    """Removes lines that many sources share."""
+    return line_dedup.without_shared_lines(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
