@@ -23,7 +23,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.operators.ordering import add_positions, broadcast_if_small, hour_bucket, running_sum
+from tickcast.operators.ordering import broadcast_if_small, ranked, running_sums
 from tickcast.session import cut_lineage
 
 DECAY = 0.99
@@ -90,7 +90,7 @@ def ewma_trace(values: DataFrame, start: DataFrame | None = None) -> DataFrame:
     ``start`` (feature, mean, var) continues each listed feature's recurrence
     from a saved state instead of starting it at its first value.
     """
-    pos = add_positions(values, ["feature"], ["ts", "request_id"], hour_bucket("ts"), "seq")
+    pos = ranked(values, ["feature"], ["ts", "request_id"])
     if start is None:
         pos = pos.withColumn("_m0", F.col("value")).withColumn("_v0", F.lit(0.0))
     else:
@@ -172,9 +172,8 @@ def ood_ratio(api: DataFrame, ranges: DataFrame) -> DataFrame:
 def drift_flag_from(scored: DataFrame) -> DataFrame:
     per_req = scored.groupBy("request_id", "ts").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if("ood").alias("_o")
-    ).withColumn("_k", F.lit(0))
-    s = running_sum(per_req, ["_k"], ["ts", "request_id"], "_n", hour_bucket("ts"), "values_so_far")
-    s = running_sum(s, ["_k"], ["ts", "request_id"], "_o", hour_bucket("ts"), "ood_so_far")
+    )
+    s = running_sums(per_req, [], ["ts", "request_id"], {"values_so_far": "_n", "ood_so_far": "_o"})
     return s.select(
         "request_id", "ts", F.col("values_so_far").cast("long"), F.col("ood_so_far").cast("long"),
         F.when(F.col("ood_so_far") / F.col("values_so_far") > DRIFT_SHARE, 1).otherwise(0).cast("int").alias("drift"),

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import sign, utc_date
-from tickcast.operators.ordering import add_positions, hour_bucket, previous_row
+from tickcast.operators.ordering import previous_row, ranked, same_keys
+from tickcast.operators.quantiles import exact_percentiles
 
 # Floor of |y| in the MAPE denominator.
 MAPE_EPS = 2.2e-16
@@ -78,17 +79,21 @@ def mape_nonzero(errors: DataFrame, keys: Sequence[str] = PRED_KEYS) -> DataFram
 
 def error_distribution(errors: DataFrame, keys: Sequence[str] = PRED_KEYS) -> DataFrame:
     """Mean error, population std of errors, and max and median absolute error."""
-    return errors.groupBy(*keys).agg(
-        F.avg("e").alias("mean_error"),
-        F.stddev_pop("e").alias("std_error"),
-        F.max(F.abs("e")).alias("max_error"),
-        F.percentile(F.abs("e"), 0.5).alias("median_error"),
-    )
+    spread = errors.groupBy(*keys).agg(
+        F.avg("e").alias("mean_error"), F.stddev_pop("e").alias("std_error"), F.max(F.abs("e")).alias("max_error"))
+    return with_median_error(spread, errors, keys)
+
+
+def with_median_error(per_group: DataFrame, errors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``per_group`` with ``median_error``, the exact median of the absolute errors of each group."""
+    medians = exact_percentiles(errors.withColumn("_abs", F.abs("e")), keys, "_abs", [0.5])
+    return per_group.alias("g").join(medians.alias("m"), same_keys("g", "m", keys), "left").select(
+        "g.*", F.col("m.percentiles")[0].alias("median_error"))
 
 
-def step_matches(errors: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str) -> DataFrame:
+def step_matches(errors: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per consecutive pair within a group: does the forecast move with y?"""
-    pos = add_positions(errors.select(*keys, *order, "y", "yhat"), keys, order, hour_bucket(time_col))
+    pos = ranked(errors.select(*keys, *order, "y", "yhat"), keys, order)
     paired = previous_row(pos, keys, "seq", ["y", "yhat"]).where(F.col("prev_y").isNotNull())
     return paired.select(
         *keys,
@@ -97,11 +102,11 @@ def step_matches(errors: DataFrame, keys: Sequence[str], order: Sequence[str], t
 
 
 def directional_accuracy(
-    errors: DataFrame, keys: Sequence[str] = PRED_KEYS, order: Sequence[str] = PRED_ORDER, time_col: str = "ts"
+    errors: DataFrame, keys: Sequence[str] = PRED_KEYS, order: Sequence[str] = PRED_ORDER
 ) -> DataFrame:
     """Pairs and percent of consecutive steps where sign(dy) equals sign(dyhat)."""
     groups = errors.select(*keys).distinct()
-    steps = step_matches(errors, keys, order, time_col).groupBy(*keys).agg(
+    steps = step_matches(errors, keys, order).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pairs"), (F.lit(100.0) * F.avg(F.col("match").cast("double"))).alias("directional_accuracy")
     )
     return groups.join(steps, list(keys), "left").select(
@@ -110,10 +115,10 @@ def directional_accuracy(
 
 
 def residual_series(
-    errors: DataFrame, keys: Sequence[str] = PRED_KEYS, order: Sequence[str] = PRED_ORDER, time_col: str = "ts"
+    errors: DataFrame, keys: Sequence[str] = PRED_KEYS, order: Sequence[str] = PRED_ORDER
 ) -> DataFrame:
     """Per forecast: its 0-based position in the group, y, yhat and e."""
-    pos = add_positions(errors, keys, order, hour_bucket(time_col))
+    pos = ranked(errors, keys, order)
     return pos.select("prediction_id", *keys, (F.col("seq") - 1).alias("idx"), "y", "yhat", "e")
 
 
@@ -183,7 +188,7 @@ def served_forecast_accuracy(errors: DataFrame) -> DataFrame:
     keys = ("coin_id", "model_name", "model_version", "day")
     daily = errors.withColumn("day", utc_date("target_ts"))
     m = finish_metrics(daily.groupBy(*keys).agg(*error_aggs()))
-    d = directional_accuracy(daily, keys, PRED_ORDER, "ts")
+    d = directional_accuracy(daily, keys, PRED_ORDER)
     return m.join(d, list(keys)).select(
         *keys, "n", "rmse", "mae", F.col("mean_error").alias("bias"), "mape", "directional_accuracy"
     )

@@ -10,17 +10,25 @@ whole job. The helpers here keep ordered work distributed:
 * :func:`blocked` cuts each key into fixed-size blocks of positions and copies
   the few neighbouring rows a bounded frame needs into each block, so lags,
   leads and trailing windows run per block and equal the unsplit result.
+* :func:`ranked` and :func:`running_sums` do the same for rows that may crowd into
+  any stretch of time: tasks are ranges of the order itself, cut by their number
+  of rows, so that neither a busy hour nor a single instant fills a task.
 * :func:`previous_row` fetches the preceding row by an equi-join on position.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import MICROS_PER_HOUR
+from tickcast.session import cut_lineage
+
+#: Rows that a task of an ordered range holds at most.
+RANGE_ROWS = 1_000_000
 
 
 def hour_bucket(ts: str) -> Column:
@@ -123,6 +131,56 @@ def running_sum(
     return b.join(offsets, [*keys, "_bucket"]).withColumn(name, combined).drop("_bucket", "_offset")
 
 
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], range_rows: int | None = None) -> DataFrame:
+    """``df`` sorted by keys and order over tasks of bounded size, written, with ``_at`` and ``_range``.
+
+    ``_at`` counts up in the order of the rows, by one within each ``_range``.
+    ``order`` must tell the rows of a key apart, or equal ones share a task.
+    """
+    # Spark finds the bounds in a sample; aiming at half the size keeps every range below it.
+    ranges = max(1, ceil(2 * df.count() / (range_rows or RANGE_ROWS)))
+    by = [*keys, *order]
+    in_order = df.repartitionByRange(ranges, *by).sortWithinPartitions(*by)
+    # The identifier holds the number of its task in the bits above the 33rd.
+    return cut_lineage(in_order.withColumn("_at", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_at", 33)))
+
+
+def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return same
+
+
+def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "seq", range_rows: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its key in ``order``.
+
+    A key's rows in a range stand side by side, so their first place and the
+    counts of the ranges before it give every position without another sort.
+    """
+    keys = list(keys)
+    rows = in_ranges(df, keys, order, range_rows)
+    runs = rows.groupBy(*keys, "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_n")
+    shifts = broadcast_if_small(runs.select(*keys, "_range", (before - F.col("_first") + 1).alias("_shift")))
+    return rows.alias("r").join(shifts.alias("s"), same_keys("r", "s", [*keys, "_range"])).select(
+        *[f"r.{c}" for c in df.columns], (F.col("r._at") + F.col("s._shift")).alias(name))
+
+
+def running_sums(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str], range_rows: int | None = None
+) -> DataFrame:
+    """Add for each ``name: column`` of ``values`` the running sum of the column per key in ``order``, inclusive."""
+    keys = list(keys)
+    rows = in_ranges(df, keys, order, range_rows)
+    totals = rows.groupBy(*keys, "_range").agg(*[F.sum(c).alias(n) for n, c in values.items()])
+    to_here = Window.partitionBy(*keys).orderBy("_range")
+    before = broadcast_if_small(totals.select(*keys, "_range", *[(F.sum(n).over(to_here) - F.col(n)).alias(n) for n in values]))
+    within = Window.partitionBy(*[f"r.{k}" for k in keys], "r._range").orderBy("r._at").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.alias("r").join(before.alias("b"), same_keys("r", "b", [*keys, "_range"])).select(
+        *[f"r.{c}" for c in df.columns], *[(F.col(f"b.{n}") + F.sum(f"r.{c}").over(within)).alias(n) for n, c in values.items()])
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast-hint ``df`` only after checking it has at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()

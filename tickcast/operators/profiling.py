@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import nan_to_null
+from tickcast.operators.ordering import same_keys
+from tickcast.operators.quantiles import exact_percentiles
 
 KEYS = ("coin_id", "vs_currency")
 MEASURES = ("price", "market_cap", "volume")
@@ -38,22 +40,31 @@ def long_measures(ticks: DataFrame, keys: Sequence[str] = KEYS, measures: Sequen
     return ticks.select(*keys, stacked.alias("_m")).select(*keys, "_m.measure", "_m.value")
 
 
-def _describe(long: DataFrame, keys, quartiles) -> DataFrame:
+QUARTILES = [0.25, 0.5, 0.75]
+
+
+def _moments(long: DataFrame, keys, *more) -> DataFrame:
     return long.groupBy(*keys, "measure").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), quartiles.alias("_q"), F.max("value").alias("max"),
-    ).select(*keys, "measure", "count", "mean", "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-             F.col("_q")[2].alias("p75"), "max")
+        F.min("value").alias("min"), F.max("value").alias("max"), *more)
+
+
+def _with_quartiles(described: DataFrame, keys) -> DataFrame:
+    return described.select(*keys, "measure", "count", "mean", "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+                            F.col("_q")[2].alias("p75"), "max")
 
 
 def numeric_profile(ticks: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per series and measure."""
-    return _describe(long_measures(ticks, keys), keys, F.percentile("value", [0.25, 0.5, 0.75]))
+    long = long_measures(ticks, keys)
+    quartiles = exact_percentiles(long, [*keys, "measure"], "value", QUARTILES)
+    joined = _moments(long, keys).alias("m").join(quartiles.alias("q"), same_keys("m", "q", [*keys, "measure"]), "left")
+    return _with_quartiles(joined.select("m.*", F.col("q.percentiles").alias("_q")), keys)
 
 
 def approx_numeric_profile(ticks: DataFrame, keys: Sequence[str] = KEYS, accuracy: int = 10_000) -> DataFrame:
     """As :func:`numeric_profile` with quartiles from a mergeable quantile sketch (rank error 1/accuracy)."""
-    return _describe(long_measures(ticks, keys), keys, F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy))
+    return _with_quartiles(_moments(long_measures(ticks, keys), keys, F.percentile_approx("value", QUARTILES, accuracy).alias("_q")), keys)
 
 
 def approx_distinct_counts(ticks: DataFrame, keys: Sequence[str] = KEYS, rsd: float = 0.01) -> DataFrame:

@@ -85,7 +85,7 @@ def naive_forecast_baseline(spark, d):
     e = s.select(*KEYS, "timestamp", "tick_id", F.col("target_price_1h").alias("y"), F.col("price").alias("yhat"),
                  (F.col("target_price_1h") - F.col("price")).alias("e"))
     m = M.finish_metrics(e.groupBy(*KEYS).agg(*M.error_aggs()))
-    da = M.directional_accuracy(e, KEYS, ("timestamp", "tick_id"), "timestamp")
+    da = M.directional_accuracy(e, KEYS, ("timestamp", "tick_id"))
     return m.join(da, KEYS).select(*KEYS, F.col("n").alias("n_test"), "rmse", "mae", "r2", "mape", "directional_accuracy")
 
 
@@ -310,8 +310,8 @@ def holdout_evaluation(spark, d):
     e = s.select(*KEYS, "model_type", "tick_id", "timestamp", F.col("label").alias("y"), F.col("prediction").alias("yhat"),
                  (F.col("label") - F.col("prediction")).alias("e"))
     g = [*KEYS, "model_type"]
-    m = M.finish_metrics(e.groupBy(*g).agg(*M.error_aggs(), F.percentile(F.abs("e"), 0.5).alias("median_error")))
-    da = M.directional_accuracy(e, g, ("timestamp", "tick_id"), "timestamp")
+    m = M.with_median_error(M.finish_metrics(e.groupBy(*g).agg(*M.error_aggs())), e, g)
+    da = M.directional_accuracy(e, g, ("timestamp", "tick_id"))
     result = written_copy(m.join(da, g).select(
         *g, F.col("n").alias("n_test"), "rmse", "mae", "r2", "mape", "mean_error", "std_error", "max_error", "median_error",
         "directional_accuracy"), "evaluation")
