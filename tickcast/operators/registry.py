@@ -10,7 +10,7 @@ read with a running window over that (model, stage) partition, newest event firs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickcast.operators.runs import metric
@@ -127,6 +127,11 @@ def model_promotion(events: DataFrame, runs: DataFrame, min_improvement: float =
                     promote.alias("promote"))
 
 
+def by_model() -> WindowSpec:
+    """The order in which the events of one job get their ids: one row for each model."""
+    return Window.orderBy("model_name")
+
+
 def promotion_events(promotions: DataFrame, events: DataFrame, event_time) -> DataFrame:
     """Stage-log rows that move each promoted version to Production, archiving the previous holder."""
     last_id = events.agg(F.max("event_id")).first()[0]
@@ -134,9 +139,8 @@ def promotion_events(promotions: DataFrame, events: DataFrame, event_time) -> Da
     runs_of = events.select("model_name", F.col("version").alias("best_version"), "run_id").dropDuplicates(
         ["model_name", "best_version"])
     chosen = promotions.where("promote").join(runs_of, ["model_name", "best_version"])
-    w = Window.orderBy("model_name")
     return chosen.select(
-        (F.lit(start) + F.row_number().over(w)).cast("long").alias("event_id"), "model_name",
+        (F.lit(start) + F.row_number().over(by_model())).cast("long").alias("event_id"), "model_name",
         F.col("best_version").alias("version"), "run_id", F.lit("Production").alias("stage"),
         F.lit(True).alias("archive_existing"), F.lit(event_time).cast("timestamp").alias("event_time"),
     )

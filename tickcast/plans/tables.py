@@ -12,8 +12,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tickcast.operators import bars, drift, features, metrics, profiling, quality, registry, runs, settlement, telemetry
+from tickcast.plans import release
 from tickcast.session import shared_dir, written_copy
-from tickcast.sources import payloads
+from tickcast.sources import payloads, snapshots
+from tickcast.sources.logs import append_new, content_id, log_of, read_log
 from tickcast.sources.tables import read_table, table_path
 
 
@@ -146,17 +148,20 @@ def model_catalog(spark, d):
 
 
 def model_promotion(spark, d):
-    """The decision per model; promoted versions get a Production event in a stage log under the shared folder."""
-    events = _t(spark, d, "stage_events")
-    decided = written_copy(registry.model_promotion(events, _t(spark, d, "runs")), "promotions")
-    registry.promotion_events(decided, events, datetime.now(timezone.utc)).write.mode("append").parquet(
-        shared_dir(spark, "stage-log"))
+    """The decision per model; promoted versions get a Production event in the stage log, once for each decision."""
+    decided = written_copy(registry.model_promotion(_t(spark, d, "stage_events"), _t(spark, d, "runs")), "promotions")
+    release.append_promotions(spark, d, decided, f"decision-{content_id(decided)}")
     return decided
 
 
 # sources
 def market_chart_ingest(spark, d):
-    return payloads.market_chart_ingest(_t(spark, d, "market_payloads"))
+    """The decoded points, written by coin; payloads that can't be decoded are written with the reason."""
+    landed = _t(spark, d, "market_payloads")
+    parsed, content = payloads.market_chart_parsed(landed), content_id(landed)
+    written = lambda rows, name, by_coin: snapshots.write_snapshot(rows, log_of(spark, d, name), "landed", content, by_coin=by_coin)
+    written(payloads.market_chart_quarantine(parsed), "quarantine", False)
+    return written(payloads.market_chart_points(parsed), "market-points", True)
 
 
 def spot_quote_decode(spark, d):
@@ -168,9 +173,12 @@ def asset_info_decode(spark, d):
 
 
 def alert_webhook_history(spark, d):
-    """The latest notifications, read from the alert log that they are appended to under the shared folder."""
-    log = written_copy(payloads.alert_notifications(_t(spark, d, "alert_payloads")), "alert-log")
-    return payloads.alert_webhook_history(log)
+    """The latest notifications of the alert log, to which those that are new are appended first."""
+    received = payloads.alert_notifications(_t(spark, d, "alert_payloads"))
+    log = log_of(spark, d, "alerts")
+    append_new(received, log, ["payload_id"])
+    known = read_log(spark, log, received.schema)
+    return payloads.alert_webhook_history(received if known is None else known)
 
 
 # quality and profiles of price ticks
@@ -285,19 +293,18 @@ def latency_alert_episodes(spark, d):
 
 # snapshots
 def latest_snapshot_scan(spark, d):
-    from tickcast.sources.snapshots import latest_snapshot_scan as scan
-    return scan(_t(spark, d, "price_ticks"))
+    return snapshots.latest_snapshot_scan(_t(spark, d, "price_ticks"))
 
 
 def head_sample(spark, d):
     """The first rows in time order, also written as one CSV file under the shared folder."""
-    from tickcast.sources.snapshots import head_sample as head
-    from tickcast.sources.snapshots import write_sample_csv
-    sample = written_copy(head(_t(spark, d, "price_ticks")), "head-sample")
-    write_sample_csv(sample.orderBy("timestamp", "tick_id"), shared_dir(spark, "head-sample-csv"))
+    sample = written_copy(snapshots.head_sample(_t(spark, d, "price_ticks")), "head-sample")
+    snapshots.write_sample_csv(sample.orderBy("timestamp", "tick_id"), shared_dir(spark, "head-sample-csv"))
     return sample
 
 
 def snapshot_fingerprint(spark, d):
-    from tickcast.sources.snapshots import snapshot_fingerprint as fp
-    return fp(_t(spark, d, "price_ticks"))
+    """One row per daily snapshot, also appended to a manifest when the snapshot is new or has changed."""
+    found = written_copy(snapshots.snapshot_fingerprint(_t(spark, d, "price_ticks")), "fingerprints")
+    append_new(found, log_of(spark, d, "snapshot-manifest"), ["snapshot_date", "content_hash"])
+    return found

@@ -11,7 +11,7 @@ import json
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import nan_to_null
@@ -22,30 +22,52 @@ from tickcast.operators.features import clean_ticks, feature_build, input_column
 from tickcast.operators.trees import fit_trees, score_trees
 from tickcast.plans.daily import summary_as_run
 from tickcast.session import folder_names, shared_dir, shared_root, written_copy
+from tickcast.sources import snapshots
 from tickcast.sources.snapshots import content_hash
 from tickcast.sources.tables import read_table, table_path
 
 KEYS = T.KEYS
 MODEL_ORDER = ("ridge", "lasso", "elasticnet", "random_forest", "gradient_boosting", "xgboost", "lightgbm")
 TREE_MODELS = MODEL_ORDER[3:]
+#: The tag of a run that names the folder its model was saved in.
+MODEL_PLACE = "model_place"
 GROUP_TYPES = {"coin_id": "string", "vs_currency": "string", "fold": "int"}
 
 
+def price_files(spark: SparkSession, tables_dir: str) -> str:
+    """A hash of the price table's current files: their names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, "price_ticks"))
+    return f"{(files.agg(content_hash(['path', 'length', 'modificationTime'])).first()[0] or 0) & (2 ** 64 - 1):016x}"
+
+
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table written once to the scratch folder and read back.
+    """The newest feature snapshot of the price table, written now if the table has changed since.
 
-    Splits, scalers and fits refer to the features several times (positions,
-    counts, joins); reading a written table keeps each of those plans short and
-    computes the windows once.
+    Every training, evaluation and report reads the same snapshot, so features
+    are built once for each state of the prices.
     """
-    return written_copy(feature_build(read_table(spark, tables_dir, "price_ticks")), "features")
+    root, stamp = f"{shared_root(spark)}/feature-snapshots", price_files(spark, tables_dir)
+    try:
+        return snapshots.read_current(spark, root, "features", stamp)
+    except snapshots.SnapshotError:
+        built = snapshots.write_snapshot(feature_build(read_table(spark, tables_dir, "price_ticks")), f"{root}/features", stamp, stamp)
+        snapshots.append_manifest(spark, f"{root}/manifest", built.agg(F.count(F.lit(1)).alias("row_count")), stamp, stamp)
+        return built
 
 
 def split_matrix(spark: SparkSession, tables_dir: str, test_size: float = T.TEST_SIZE) -> tuple[DataFrame, list[str]]:
-    feats = feature_table(spark, tables_dir)
-    inputs = input_columns(feats)
-    s = T.with_split(T.training_matrix(feats), test_size)
-    return written_copy(s, "split-matrix"), inputs
+    return split_features(feature_table(spark, tables_dir), test_size)
+
+
+def split_features(feats: DataFrame, test_size: float = T.TEST_SIZE) -> tuple[DataFrame, list[str]]:
+    """Inputs, label and split of each row of a feature table, written once, and the names of the inputs."""
+    return written_copy(T.with_split(T.training_matrix(feats), test_size), "split-matrix"), input_columns(feats)
+
+
+def train_on_snapshot(spark: SparkSession, daily_dir: str, out_dir: str, models=MODEL_ORDER) -> DataFrame:
+    """Train on the newest finished feature snapshot of the daily job that writes to ``daily_dir``."""
+    rows, inputs = split_features(snapshots.read_current(spark, daily_dir, "features"))
+    return run_training(spark, rows, inputs, out_dir, models)
 
 
 # ---- inputs and splits ----------------------------------------------------------------------
@@ -228,8 +250,8 @@ def run_training(spark: SparkSession, rows: DataFrame, inputs: list[str], out_di
         "model_type", F.create_map(F.lit("test_size"), F.lit("0.2")).alias("params"),
         F.map_from_arrays(F.array(*[F.lit(x) for x in ("rmse", "mae", "r2", "mape", "train_rmse")]),
                           F.array("test_rmse", "test_mae", "test_r2", "test_mape", "train_rmse")).alias("metrics"),
-        F.map_from_arrays(F.array(*map(F.lit, ("run_kind", "coin_id", "failure"))),
-                          F.array(F.lit("training"), "coin_id", "failure")).alias("tags"))
+        F.map_from_arrays(F.array(*map(F.lit, ("run_kind", "coin_id", "vs_currency", "failure", MODEL_PLACE))),
+                          F.array(F.lit("training"), "coin_id", "vs_currency", "failure", F.lit(out_dir))).alias("tags"))
     runs.write.mode("append").parquet(os.path.join(out_dir, "runs"))
     return report
 
@@ -241,10 +263,8 @@ def model_training(spark, d):
 
 
 def _training_log(spark: SparkSession, tables_dir: str) -> str:
-    """Where training runs over the price table's current files are listed (their names, sizes and times)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, "price_ticks"))
-    stamp = files.agg(content_hash(["path", "length", "modificationTime"])).first()[0] or 0
-    return f"{shared_root(spark)}/training-log-{stamp & (2 ** 64 - 1):016x}"
+    """Where training runs over the price table's current files are listed."""
+    return f"{shared_root(spark)}/training-log-{price_files(spark, tables_dir)}"
 
 
 def train_and_register(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
@@ -280,15 +300,37 @@ def latest_training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, li
     return newest_training(spark, tables_dir) or train_and_register(spark, tables_dir)
 
 
-def score_with_bundles(spark: SparkSession, rows: DataFrame, out_dir: str, keep: list[str]) -> DataFrame:
-    """``rows`` (with ``tick_id`` and ``features``) scored with their series' saved best model.
+def saved_models(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The saved best model of each series: its type, scaler, feature order and, if it is linear, weights."""
+    if not folder_names(spark, f"{out_dir}/bundles"):
+        raise FileNotFoundError(f"no saved models in {out_dir}")
+    return spark.read.parquet(f"{out_dir}/bundles")
+
+
+def fetch_models(spark: SparkSession, run: Row) -> tuple[str, DataFrame]:
+    """The saved model of one row of the run history: its folder and its row of scaler, feature order and weights.
+
+    Any fitted model of a training run can be fetched, not only the best one.
+    """
+    place = (run["tags"] or {}).get(MODEL_PLACE)
+    if not place:
+        raise LookupError(f"run {run['run_id']} has no saved model")
+    this = (F.col("coin_id") == run["tags"]["coin_id"]) & (F.col("vs_currency") == run["tags"]["vs_currency"])
+    models = spark.read.parquet(f"{place}/linear_models").where(this)
+    if run["model_type"] in TREE_MODELS:  # those lie in a table of their own, with the same scaler and feature order
+        scaler = models.limit(1)
+        models = scaler.select(*KEYS, F.lit(run["model_type"]).alias("model_type"), F.lit(None).cast("double").alias("intercept"),
+                               F.lit(None).cast("array<double>").alias("weights"), "mu", "sd", "feature_names")
+    return place, models.where(F.col("model_type") == run["model_type"])
+
+
+def score_with_bundles(spark: SparkSession, rows: DataFrame, out_dir: str, keep: list[str], bundles: DataFrame | None = None) -> DataFrame:
+    """``rows`` (with ``tick_id`` and ``features``) scored with their series' saved best model, or those given.
 
     Scaler, feature order and model come from the saved files alone. Series
     without a saved model give no rows.
     """
-    if not folder_names(spark, f"{out_dir}/bundles"):
-        raise FileNotFoundError(f"no saved models in {out_dir}")
-    bundles = spark.read.parquet(f"{out_dir}/bundles")
+    bundles = saved_models(spark, out_dir) if bundles is None else bundles
     cols = [*KEYS, "model_type", "tick_id", *keep, "prediction"]
     out = rows.join(bundles.where(F.col("weights").isNotNull()).select(*KEYS, "model_type", "intercept", "weights", "mu", "sd"), KEYS) \
         .withColumn("z", T.scaled(F.col("features"), F.col("mu"), F.col("sd"))) \

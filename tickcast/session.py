@@ -64,6 +64,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in store.listStatus(place)] if store.exists(place) else []
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*`` in any store that Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return [f.getPath().toString() for f in found or []]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, in any store that Spark reaches, is a single file."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -90,6 +90,23 @@ def current_version(spark: SparkSession, manifest_dir: str, snapshot_id: str) ->
     return rows.agg(F.max_by("content", "recorded_at")).first()[0]
 
 
+def read_current(spark: SparkSession, root: str, name: str, snapshot_id: str | None = None) -> DataFrame:
+    """The table ``name`` of the version that ``<root>/manifest`` names: of the newest snapshot, or of ``snapshot_id``."""
+    if not folder_names(spark, f"{root}/manifest"):
+        raise SnapshotError(f"no finished snapshot in {root}")
+    rows = spark.read.parquet(f"{root}/manifest")
+    if snapshot_id is not None:
+        rows = rows.where(F.col("snapshot_id") == snapshot_id)
+    newest = rows.agg(F.max(F.struct("snapshot_id", "recorded_at", "content"))).first()[0]
+    if newest is None:
+        raise SnapshotError(f"no finished snapshot {snapshot_id} in {root}")
+    version = f"{root}/{name}/snapshot_id={newest['snapshot_id']}/content={newest['content']}"
+    finished = [a for a in folder_names(spark, version) if "_SUCCESS" in folder_names(spark, f"{version}/{a}")]
+    if not finished:
+        raise SnapshotError(f"the manifest names a version of {name} that isn't there: {version}")
+    return spark.read.parquet(f"{version}/{min(finished)}").drop("coin")  # the column that only named folders
+
+
 def _day_bounds(d: date):
     start = datetime(d.year, d.month, d.day, tzinfo=timezone.utc)
     return start, start + timedelta(days=1)
