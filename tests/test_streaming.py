@@ -9,6 +9,7 @@ file's (late arrivals) and copies of rows already processed.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ import pytest
 from helpers import assert_same, to_pandas
 from tickcast.plans import tables as jobs
 from tickcast.plans.training import save_bundle, score_maps
+from tickcast.sources.logs import read_log
 from tickcast.sources.tables import read_table, table_path
 from tickcast.streaming import jobs as streams
 
@@ -166,3 +168,22 @@ def test_stream_counts_in_folders_named_by_uri(spark, landing):
     plain = streams.stream_request_counts(spark, dst)
     again = streams.stream_request_counts(spark, f"file:{dst}", checkpoint=f"file:{run}/checkpoint", out=f"file:{run}/out")
     assert plain.count() and not plain.exceptAll(again).count() and not again.exceptAll(plain).count()
+
+
+def test_late_values_change_states_only_until_enough_follow():
+    hourly = {hour: 5 for hour in range(1, 9)}
+    assert streams.spans_to_redo([3], hourly, agreement=8) == [(3, 6)]
+    assert streams.spans_to_redo([3, 5, 9], hourly, agreement=8) == [(3, 8), (9, None)]
+    assert streams.spans_to_redo([8], hourly, agreement=8) == [(8, None)]
+    assert streams.spans_to_redo([], hourly) == []
+
+
+def test_open_silence_is_reported_once_while_it_lasts(spark, small, tmp_path):
+    run = lambda as_of: streams.stream_silence_detection(spark, small, f"{tmp_path}/checkpoint", f"{tmp_path}/out", as_of=as_of)
+    last = read_table(spark, small, "predictions").where("request_id is not null").selectExpr("max(ts)").first()[0]
+    reported = lambda: read_log(spark, f"{tmp_path}/out/open")
+    run(last + timedelta(minutes=20))
+    assert reported() is None
+    for minutes in (26, 40, 90):
+        run(last + timedelta(minutes=minutes))
+        assert [tuple(r) for r in reported().collect()] == [(last, last + timedelta(minutes=26))]

@@ -169,11 +169,13 @@ def ood_ratio(api: DataFrame, ranges: DataFrame) -> DataFrame:
     return ood_ratio_from(scored_values(api, ranges))
 
 
-def drift_flag_from(scored: DataFrame) -> DataFrame:
+def drift_flag_from(scored: DataFrame, values_before: int = 0, ood_before: int = 0) -> DataFrame:
+    """The flag after each request, going on from the counts of the values before ``scored``."""
     per_req = scored.groupBy("request_id", "ts").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if("ood").alias("_o")
     )
     s = running_sums(per_req, [], ["ts", "request_id"], {"values_so_far": "_n", "ood_so_far": "_o"})
+    s = s.select("request_id", "ts", (F.col("values_so_far") + values_before).alias("values_so_far"), (F.col("ood_so_far") + ood_before).alias("ood_so_far"))
     return s.select(
         "request_id", "ts", F.col("values_so_far").cast("long"), F.col("ood_so_far").cast("long"),
         F.when(F.col("ood_so_far") / F.col("values_so_far") > DRIFT_SHARE, 1).otherwise(0).cast("int").alias("drift"),

@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tickcast.functions.columns import MICROS_PER_HOUR
 from tickcast.session import folder_names, is_file
 from tickcast.sources.tables import SCHEMAS, table_path
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A landed table as a stream of its files, with the declared schema.
 
@@ -35,19 +35,41 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigg
     return r.parquet(path)
 
 
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keep large streaming state (per-request dedupe keys) off the JVM heap.
+def hour_of(ts: str) -> Column:
+    """The whole hours since the epoch, by which stored rows are laid out."""
+    return F.floor(F.unix_micros(ts) / MICROS_PER_HOUR).cast("long")
+
+
+def store_new(df: DataFrame, root: str, batch_id: int, key: str = "request_id", ts: str = "ts") -> DataFrame:
+    """Store those rows of a micro-batch whose key no earlier batch stored, one for each key, and return them.
 
-    The provider can only be chosen before a checkpoint is first written, so it
-    is set only while no value has been chosen for the session.
+    Rows lie in folders by hour and batch. A copy repeats its row's time, so only
+    the hours that the batch touches are searched for it, however late it comes;
+    nothing is held in memory or in the stream's state. A replayed batch leaves its
+    own rows out of the search and writes the same ones again.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        try:
-            spark.conf.set(key, STATE_STORE)
-        except Exception:
-            pass
+    spark = df.sparkSession
+    rows = df.dropDuplicates([key]).withColumn("hour", hour_of(ts)).persist()
+    try:
+        hours = {f"hour={r[0]}" for r in rows.select("hour").distinct().collect()}
+        known = stored(spark, root, df.schema, hours)
+        new = rows if known is None else rows.join(known.where(F.col("batch_id") != batch_id).select(key), key, "left_anti")
+        new.select(*df.columns, "hour", F.lit(batch_id).cast("long").alias("batch_id")).write.partitionBy("hour", "batch_id") \
+            .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    finally:
+        rows.unpersist()
+    written = stored(spark, root, df.schema, hours)
+    none = spark.createDataFrame([], df.schema)
+    return none if written is None else written.where(F.col("batch_id") == batch_id).select(*df.columns)
+
+
+def stored(spark: SparkSession, root: str, schema: StructType, hours: set[str] | None = None) -> DataFrame | None:
+    """Rows of :func:`store_new` with their hour and batch, of the folders named in ``hours`` or all; None if there are none."""
+    found = sorted(n for n in folder_names(spark, root) if n.startswith("hour=") and (hours is None or n in hours))
+    if not found:
+        return None
+    laid_out = StructType(schema.fields + StructType.fromDDL("hour long, batch_id long").fields)
+    return spark.read.schema(laid_out).option("basePath", root).parquet(*[f"{root}/{n}" for n in found])
 
 
 def batch_dir(root: str, batch_id: int) -> str:
