@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickcast.operators import ordering
-from tickcast.operators.quantiles import exact_percentiles
+from tickcast.operators.quantiles import exact_percentiles, narrowed_percentiles
 
 
 @pytest.fixture(scope="module")
@@ -40,5 +40,8 @@ def test_percentiles_equal_sparks(spark):
     table = spark.createDataFrame(rows, "k string, v double").repartition(5)
     shares = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
     want = {r.k: r.p for r in table.where("v is not null").groupBy("k").agg(F.percentile("v", shares).alias("p")).collect()}
+    for group_rows in (0, 2000, 10_000):  # all groups are narrowed, two of them, none
+        assert {r.k: r.percentiles for r in exact_percentiles(table, ["k"], "v", shares, group_rows).collect()} == want
     for accuracy in (10_000, 50):
-        assert {r.k: r.percentiles for r in exact_percentiles(table, ["k"], "v", shares, accuracy).collect()} == want
+        found = narrowed_percentiles(table.selectExpr("k", "v _v").where("v is not null"), ["k"], shares, accuracy)
+        assert {r.k: r.percentiles for r in found.collect()} == want

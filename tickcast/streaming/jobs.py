@@ -7,8 +7,8 @@ rows are cut into micro-batches or on restarts:
 
 * a row arriving late still lands in its window: each micro-batch writes the
   partial aggregates of its own rows, and a read merges them;
-* requests are stored by hour, and only the hours that a micro-batch touches are
-  searched for copies of its rows, so no ids are kept in memory or in state;
+* requests are stored in order of time, and only the hours that a micro-batch
+  touches are searched for copies of its rows, so no ids are kept in state;
 * per-batch outputs are written to folders keyed by batch id, so a replayed
   batch overwrites its own output instead of repeating it.
 
@@ -315,8 +315,9 @@ def stream_drift_monitor(spark: SparkSession, tables_dir: str, checkpoint: str |
             # The spans before this one are written by now, so their values count.
             before = _known_hours(spark, hours_root, batch_id + 1).where(F.col("hour") < start).groupBy("feature").agg(
                 F.max_by(F.struct("mean", "var"), "hour").alias("_s"), F.sum("total_count").alias("n"), F.sum("ood_count").alias("o"))
-            hours = {n for n in folder_names(spark, req_root) if n.startswith("hour=") and start <= int(n[5:]) < (end or float("inf"))}
-            rows = stored(spark, req_root, df.schema, hours).where(F.col("batch_id") <= batch_id)
+            last = end or max([*touched, *values]) + 1
+            rows = stored(spark, req_root, df.schema, range(start // 24, last // 24 + 1)).where(
+                (F.col("hour") >= start) & (F.col("hour") < last) & (F.col("batch_id") <= batch_id))
             scored = drift.score_trace(drift.ewma_trace(drift.feature_values(rows), before.select("feature", "_s.*")), ranges)
             scored = written_copy(scored, "drift-span")
             hour_states(scored).write.mode("overwrite").parquet(os.path.join(batch_dir(hours_root, batch_id), f"span={start}"))
