@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickcast.llm.tables import held, released
 from tickcast.session import written_copy
 
 SKETCH_LG_K = 10
@@ -57,10 +58,9 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 def without_shared_lines(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
     """``docs`` without boilerplate lines; ``n_chars``, where there is one, follows the shorter text."""
-    held = docs.select("doc_id", "text", F.col(site).alias("site"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    stripped = drop_shared_lines(held, min_sites, "site")
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return stripped.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
+    names = ("doc_id", "text", site)
+    stripped = released(drop_shared_lines(held(docs, *names), min_sites, site), docs.columns, *names)
+    return stripped.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else stripped
 
 
 def drop_shared_lines(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickcast.llm.tables import held, released
 from tickcast.session import written_copy
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -124,5 +125,6 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with its columns unchanged."""
-    held = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    return mix(held, seed).where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
+    names = ("doc_id", "text", "source")
+    taken = mix(held(docs, *names), seed).where("copies > 0")
+    return released(taken.select(*names, "others", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns, *names)

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.components import components
+from tickcast.llm.tables import held, released
 from tickcast.session import written_copy
 
 SEED = 42
@@ -175,9 +176,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     # Only rows that go or are repeated are looked up, which are far fewer than all.
     counted = prints.groupBy("row").count().join(chosen.select("row", F.lit(True).alias("stays")), "row", "left")
     marked = written_copy(counted.where("stays is null or count > 1").select(F.col("row").alias("marked"), F.coalesce("stays", F.lit(False)).alias("stays")), "marked-rows")
-    held = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    kept = held.join(marked.select("marked"), row() == F.col("marked"), "left_anti")
+    rows = held(docs, "doc_id", "text")
+    # The rows that go grow with the corpus, so they are never broadcast.
+    kept = rows.join(marked.select("marked").hint("merge"), row() == F.col("marked"), "left_anti")
     repeated = marked.where("stays").select("marked")
     if not repeated.isEmpty():
-        kept = kept.unionAll(held.join(repeated, row() == F.col("marked"), "left_semi").dropDuplicates(["doc_id", "text"]))
-    return kept.select("document.*")
+        kept = kept.unionAll(rows.join(repeated.hint("merge"), row() == F.col("marked"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return released(kept, docs.columns, "doc_id", "text")
