@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickcast.operators import bars, drift, features, metrics, profiling, quality, registry, runs, settlement, telemetry
+from tickcast.operators import bars, coverage, drift, features, metrics, profiling, quality, registry, runs, settlement, telemetry
 from tickcast.plans import release
 from tickcast.session import shared_dir, written_copy
 from tickcast.sources import payloads, snapshots
@@ -201,6 +201,11 @@ def quality_gate_filter(spark, d):
     return quality.gate(ticks, report)
 
 
+def refetch_plan(spark, d, as_of: datetime = AS_OF):
+    """The hours missing from every price series as ranges, each with the fetch that would fill it."""
+    return coverage.refetch_plan(_t(spark, d, "price_ticks"), as_of)
+
+
 def dataset_stats(spark, d):
     return profiling.dataset_stats(_t(spark, d, "price_ticks"))
 
