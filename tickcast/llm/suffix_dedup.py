@@ -13,11 +13,11 @@ in it with the smallest hash, which depends on nothing but the string. Strings
 that start one after another and share their anchor form a stretch. Equal strings
 lie in stretches with equal anchors and stand at the same distance from it:
 
-1. stretches are counted by anchor and by content; one whose whole content occurs
-   again is repeated throughout, and an anchor with one content needs no sorting;
-2. for the other anchors one stretch of each content is cut from the texts, and
-   its suffixes are sorted together with those at the same distance from the
-   same anchor, many anchors to a task;
+1. stretches are counted by anchor and by a hash of their content; one whose anchor
+   occurs nowhere else holds no repeated string;
+2. of the others, each content is cut from the texts, twice if it occurs more than
+   once, and its suffixes are sorted together with those at the same distance from
+   the same anchor, many anchors to a task;
 3. the results go back to all stretches, and from there to the documents.
 
 An anchor with more than ``SORT_STRETCHES`` different contents is too much for
@@ -50,6 +50,8 @@ TASK_STRETCHES = 4096
 SORT_STRETCHES = 4096
 BASE = 0x9E3779B97F4A7C15
 POSITION_BITS = 21
+#: What tells the rows of the documents apart.
+ROW = ["key", "digest"]
 
 
 @lru_cache(maxsize=1)
@@ -214,40 +216,41 @@ def _all_stretches(docs: DataFrame, length: int) -> DataFrame:
                 row = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
                 anchor, content, start, n, at = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(row), rows.column("digest").take(row), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
+                    [rows.column("key").take(row), rows.column("digest").take(row), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
                      *(pa.array(x.astype(np.int32)) for x in (start, n, at))],
-                    names=["doc_id", "digest", "anchor", "content", "start", "n", "at"])
+                    names=["key", "digest", "anchor", "content", "start", "n", "at"])
 
-    return docs.mapInArrow(scan, "doc_id long, digest long, anchor long, content long, start int, n int, at int")
+    return docs.mapInArrow(scan, "key long, digest long, anchor long, content long, start int, n int, at int")
 
 
 def _cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """(anchor, content, n, at, bytes) of the wanted stretches."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, times = None, 0
         for batch in batches:
-            for text, found in zip(batch.column("text"), batch.column("stretches")):
+            for key, digest, text, found in zip(*(batch.column(c) for c in ("key", "digest", "text", "stretches"))):
+                row = key.as_py(), digest.as_py()
+                last, times = row, times + 1 if row == last else 1
+                if times > 2:  # of a row that repeats, two are enough to compare
+                    continue
                 raw, rows = (text.as_py() or "").encode(), found.as_py()
                 yield pa.RecordBatch.from_pylist(
                     [{"anchor": r["anchor"], "content": r["content"], "n": r["n"], "at": r["at"], "bytes": raw[r["start"] : r["start"] + r["n"] + length - 1]} for r in rows],
                     schema=pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("n", pa.int32()), ("at", pa.int32()), ("bytes", pa.binary())]))
 
-    by_doc = wanted.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("anchor", "content", "start", "n", "at")).alias("stretches"))
-    joined = docs.alias("d").join(by_doc.alias("w"), _same_document("d", "w")).select("d.text", "w.stretches")
+    by_doc = wanted.groupBy(*ROW).agg(F.collect_list(F.struct("anchor", "content", "start", "n", "at")).alias("stretches"))
+    joined = docs.select(*ROW, "text").join(by_doc, ROW).sortWithinPartitions(*ROW)
     return joined.mapInArrow(cut, "anchor long, content long, n int, at int, bytes binary")
 
 
-def _same_document(a: str, b: str):
-    return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.digest") == F.col(f"{b}.digest"))
-
-
 def _sorted(cut: DataFrame, n_stretches: int, length: int) -> DataFrame:
     """(anchor, content, repeated): the runs of repeated starts in each stretch, found by sorting."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = repeated_starts(rows["bytes"].to_list(), rows["anchor"].to_numpy(), rows["at"].to_numpy(), rows["n"].to_numpy(), length)
         rows = rows[["anchor", "content"]].assign(repeated=[runs(x) for x in found])
-        return rows[rows["repeated"].map(len) > 0]
+        return rows[rows["repeated"].map(len) > 0].drop_duplicates(["anchor", "content"])
 
     task = F.pmod("anchor", F.lit(max(1, ceil(n_stretches / TASK_STRETCHES)))).alias("task")
     return cut.groupBy(task).applyInPandas(compare, "anchor long, content long, repeated array<struct<offset:int,number:int>>")
@@ -269,24 +272,24 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``removed`` are the removed runs of bytes as start and length, ``kept`` the
     bytes that stay.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    no_id = F.col("doc_id").isNull()
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).cast("long").alias("key"), F.xxhash64("text", no_id).alias("digest"))
     every = written_copy(_all_stretches(docs, length), "stretches")
     again = every.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = written_copy(every.join(again, "anchor"), "shared-stretches")
-    one = [F.first(c).alias(c) for c in ("doc_id", "digest", "start", "n", "at")]
-    contents = written_copy(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *one), "stretch-contents")
-    varied = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
-    wanted = written_copy(contents.join(varied, "anchor"), "stretches-to-sort")
+    place = F.struct(*ROW, "start", "n", "at")
+    contents = shared.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    contents = written_copy(contents, "stretch-contents")
+    varied = contents.groupBy("anchor").agg(F.count("*").alias("contents"))
+    wanted = written_copy(contents.join(varied, "anchor").select(
+        "anchor", "content", "contents", F.explode(F.array_distinct(F.array("first", "last"))).alias("place")
+    ).select("anchor", "content", "contents", "place.*"), "stretches-to-sort")
     fits = F.col("contents") <= SORT_STRETCHES
-    partly = _sorted(_cut(docs, wanted.where(fits), length), wanted.count(), length).unionAll(
+    repeated = _sorted(_cut(docs, wanted.where(fits), length), wanted.count(), length).unionAll(
         _counted(_cut(docs, wanted.where(~fits), length), length))
-    wholly = F.array(F.struct(F.lit(0).alias("offset"), F.col("n").alias("number")))
-    # Stretches with a copy are repeated throughout, whatever sorting found.
-    repeated = contents.where("copies > 1").select("anchor", "content", wholly.alias("repeated")).unionAll(
-        partly.join(contents.where("copies > 1"), ["anchor", "content"], "left_anti"))
     spans = (
-        shared.join(repeated, ["anchor", "content"]).select("doc_id", "digest", "start", F.explode("repeated").alias("run"))
-        .groupBy("doc_id", "digest").agg(F.collect_list(F.struct(
+        shared.join(repeated, ["anchor", "content"]).select(*ROW, "start", F.explode("repeated").alias("run"))
+        .groupBy(*ROW).agg(F.collect_list(F.struct(
             (F.col("start") + F.col("run.offset")).alias("begin"),
             (F.col("start") + F.col("run.offset") + F.col("run.number") - 1 + length).alias("end"))).alias("spans"))
     )
@@ -306,5 +309,5 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             found = pa.RecordBatch.from_pylist(rows, schema=schema)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found.columns], names=["doc_id", *schema.names])
 
-    return docs.alias("d").join(spans.alias("s"), _same_document("d", "s"), "left").select("d.doc_id", "d.text", "s.spans").mapInArrow(
+    return docs.join(spans, ROW, "left").select("doc_id", "text", "spans").mapInArrow(
         remove, "doc_id long, n_bytes long, removed array<struct<start:long,length:long>>, kept binary")
