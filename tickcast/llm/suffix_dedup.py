@@ -240,7 +240,8 @@ def _cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                     schema=pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("n", pa.int32()), ("at", pa.int32()), ("bytes", pa.binary())]))
 
     by_doc = wanted.groupBy(*ROW).agg(F.collect_list(F.struct("anchor", "content", "start", "n", "at")).alias("stretches"))
-    joined = docs.select(*ROW, "text").join(by_doc, ROW).sortWithinPartitions(*ROW)
+    # All columns of the documents, so that Spark shuffles the texts once for this join and the last one.
+    joined = docs.join(by_doc, ROW).sortWithinPartitions(*ROW)
     return joined.mapInArrow(cut, "anchor long, content long, n int, at int, bytes binary")
 
 
