@@ -1,8 +1,11 @@
-"""The chronological split found without moving the inputs."""
+"""The chronological split found without moving the inputs, and the scale of constant inputs."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from tickcast.operators import training
 
@@ -16,3 +19,9 @@ def test_split_without_positions_equals_the_full_one(spark):
     assert full == light and len(full) == 50
     moved = training.with_split_only(rows)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in moved
+
+
+def test_constant_input_has_scale_one_however_it_is_spread(spark):
+    parts = [spark.range(n).coalesce(1).selectExpr("'a' AS g", "array(3.0D, double(id)) AS features") for n in (49, 98, 103, 107, 161)]
+    scaler = training.fit_scaler(reduce(DataFrame.unionByName, parts), ["g"], 2).first()
+    assert scaler["sd"][0] == 1.0 and scaler["sd"][1] > 1
