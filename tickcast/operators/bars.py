@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickcast.functions.columns import safe_div, utc_hour
 from tickcast.operators.features import clean_ticks
-from tickcast.operators.ordering import add_positions, block_window, blocked, hour_bucket, running_sum
+from tickcast.operators.ordering import add_positions, block_window, blocked, hour_bucket, running_sum_and_product
+from tickcast.session import written_copy
 from tickcast.spec import TICKS, SeriesSpec
 
 
@@ -62,9 +63,8 @@ def compound_returns(features: DataFrame, spec: SeriesSpec = TICKS, base: float
     """Price indexes from one-step returns: base*prod(1+r) and base*exp(sum r) over each series' rows so far."""
     keys = list(spec.keys)
     t = features.select(*dict.fromkeys(["tick_id", *keys, spec.time, spec.tiebreak]), F.col(returns).alias("r"))
-    t = t.withColumn("_g", F.lit(1.0) + F.col("r"))
-    order = [spec.time, spec.tiebreak]
-    s = running_sum(t, keys, order, "r", hour_bucket(spec.time), "_sum")
-    s = running_sum(s, keys, order, "_g", hour_bucket(spec.time), "_prod", how="product")
+    # Written once: the returns are read twice, and making the features again costs far more than a read.
+    t = written_copy(t, "returns").withColumn("_g", F.lit(1.0) + F.col("r"))
+    s = running_sum_and_product(t, keys, [spec.time, spec.tiebreak], "r", "_g", hour_bucket(spec.time), "_sum", "_prod")
     return s.select("tick_id", *keys, spec.time, "r", (F.lit(base) * F.col("_prod")).alias("index_simple"),
                     (F.lit(base) * F.exp("_sum")).alias("index_log"))
