@@ -34,7 +34,7 @@ def test_rows_are_joined_by_hour_and_not_by_series(rows):
     assert {(r.n, r.n_train) for r in split.select("n", "n_train").distinct().collect()} == {(60, 48)}
 
 
-@pytest.mark.parametrize("model", [training.RIDGE], ids=lambda m: m[0])
+@pytest.mark.parametrize("model", training.LINEAR_MODELS, ids=lambda m: m[0])
 def test_linear_models_are_taken_to_the_rows(rows, model):
     split = training.with_split(rows)
     _, _, scored = fit_and_score_linear(split, KEYS, 2, [model])
